@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular expressions for the supported patterns; groups are year, month, day,
-# hour, minute, second (missing groups mean 0).
+# Each supported pattern: a guard regex, a splitter regex and the order of the
+# fields (year, month, day, hour, minute, second) in the split parts.
 _PATTERNS = {
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", ("y", "m", "d")),
-    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("m", "d", "y")),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", "-", ("y", "m", "d")),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "/", ("m", "d", "y")),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "[- :]",
                             ("y", "m", "d", "H", "M", "S")),
-    "M/d/yyyy H:mm": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$",
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "[/ :]",
                       ("m", "d", "y", "H", "M")),
 }
 
@@ -29,17 +29,18 @@ SUPPORTED_FORMATS = tuple(_PATTERNS)
 def _parse_one(c: Column, fmt: str) -> Column:
     if fmt not in _PATTERNS:
         raise ValueError(f"unsupported date format {fmt!r}; use one of {SUPPORTED_FORMATS}")
-    regex, fields = _PATTERNS[fmt]
+    guard, splitter, fields = _PATTERNS[fmt]
+    parts = F.split(c, splitter)
 
     def part(name: str) -> Column:
         if name not in fields:
             return F.lit(0)
-        return F.regexp_extract(c, regex, fields.index(name) + 1).cast("int")
+        return parts.getItem(fields.index(name)).try_cast("int")
 
-    seconds = part("S")
-    ts = F.try_make_timestamp_ntz(part("y"), part("m"), part("d"), part("H"), part("M"),
-                                  seconds.cast("decimal(16,6)"))
-    valid = c.rlike(regex) & (part("H") < 24) & (part("M") < 60) & (seconds < 60)
+    hour, minute, second = part("H"), part("M"), part("S")
+    ts = F.try_make_timestamp_ntz(part("y"), part("m"), part("d"), hour, minute,
+                                  second.cast("decimal(16,6)"))
+    valid = c.rlike(guard) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, ts)
 
 
