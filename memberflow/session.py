@@ -1,8 +1,9 @@
 """Where jobs write their outputs.
 
-Outputs go under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
-unless ``memberflow.output.dir`` names another shared folder. Both are read from
-the session; nothing here picks a machine-local folder.
+Outputs go under ``memberflow.output.dir`` when the session sets it, else under
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``), else under
+the SQL warehouse folder. All three are read from the session; nothing here
+picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ def output_root(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/memberflow"
+    try:
+        return checkpoint_root(spark).rstrip("/") + "/memberflow"
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/memberflow"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
