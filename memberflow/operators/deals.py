@@ -273,28 +273,30 @@ def membership_terms(deals: DataFrame, as_of) -> DataFrame:
 
 
 def cleaning_funnel(deals: DataFrame, terms: DataFrame) -> DataFrame:
-    """Row counts at each checkpoint of the term job, in one pass over the deals."""
+    """Row counts at each checkpoint of the term job, in one pass over the deals.
+
+    Each checkpoint becomes a boolean column computed on the raw values (before
+    any fill), and one aggregate counts them all.
+    """
     footer_kept = F.col("opportunity_id").isNotNull()
-    kept = drop_footer_rows(deals)
-    flagged = (kept.where(contains_keyword("deal_name", P.WAITLIST_KEYWORD)
-                          & F.col("activated_raw").isNull())
+    flagged = (drop_footer_rows(deals)
+               .where(contains_keyword("deal_name", P.WAITLIST_KEYWORD) & F.col("activated_raw").isNull())
                .select(F.col("deal_id").alias("__flagged_id")).distinct())
-    marked = deals.join(flagged, deals["deal_id"].eqNullSafe(flagged["__flagged_id"]) & footer_kept,
-                        "left")
-    not_waitlisted = footer_kept & F.col("__flagged_id").isNull()
+    marked = deals.join(flagged, deals["deal_id"].eqNullSafe(flagged["__flagged_id"]), "left")
     share = null_count(P.DEAL_COMPLETENESS_COLUMNS).cast("double") / F.lit(
         float(len(P.DEAL_COMPLETENESS_COLUMNS)))
-    complete = not_waitlisted & (share <= F.lit(P.DEAL_MAX_MISSING_SHARE))
+    marked = marked.withColumns({
+        "__c2": footer_kept,
+        "__c3": footer_kept & F.col("__flagged_id").isNull(),
+    }).withColumn("__c4", F.col("__c3") & (share <= F.lit(P.DEAL_MAX_MISSING_SHARE)))
     marked = with_months(fill_nulls(with_length_used(marked),
                                     {"membership_type": P.NO_VALUE,
                                      "membership_length": P.NO_VALUE}))
-    has_months = complete & F.col("months").isNotNull()
-    dated = has_months & F.col("account_id").isNotNull() & parse_timestamp(
-        "activated_raw", P.DEAL_DATE_FORMATS).isNotNull()
-    counts = marked.agg(
-        F.count(F.lit(1)).alias("c1"), F.count_if(footer_kept).alias("c2"),
-        F.count_if(not_waitlisted).alias("c3"), F.count_if(complete).alias("c4"),
-        F.count_if(has_months).alias("c5"), F.count_if(dated).alias("c6"))
+    marked = marked.withColumn("__c5", F.col("__c4") & F.col("months").isNotNull())
+    marked = marked.withColumn("__c6", F.col("__c5") & F.col("account_id").isNotNull() & parse_timestamp(
+        "activated_raw", P.DEAL_DATE_FORMATS).isNotNull())
+    counts = marked.agg(F.count(F.lit(1)).alias("c1"),
+                        *[F.count_if(F.col(f"__c{i}")).alias(f"c{i}") for i in range(2, 7)])
     labelled = terms.agg(F.count(F.lit(1)).alias("c7"))
     names = ["raw_rows", "after_footer_removal", "after_waitlist_removal",
              "after_completeness_filter", "after_length_parsing", "dated_terms", "labelled_terms"]

@@ -54,7 +54,7 @@ def keyed_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def with_keys_present(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right`` (left semi join on distinct keys)."""
     keys = right.where(F.col(key).isNotNull()).select(key).distinct()
-    return left.join(keys, on=key, how="left_semi")
+    return left.join(keys, on=key, how="left_semi").select(*left.columns)
 
 
 def rollup_pairs(pairs: DataFrame, keys: Sequence[str], sums: Sequence[str],
