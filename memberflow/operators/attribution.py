@@ -18,8 +18,9 @@ def term_funnel_features(terms: DataFrame, counts: DataFrame, measures: Sequence
                          closed: str = "both") -> DataFrame:
     """Sums of opportunity-count measures over the rows in each term's range.
 
-    Terms whose account has no count row at all are dropped unless
-    ``keep_unmatched_accounts``. The length column of the term's bin holds
+    ``counts`` has one row per account and creation time (the output of
+    :func:`memberflow.operators.funnel.category_counts`). Terms whose account
+    has no count row at all are dropped unless ``keep_unmatched_accounts``. The length column of the term's bin holds
     the number of distinct in-range creation times; the other three are 0.
     Counts are aggregated per term before they meet the term table again,
     so the second join is one-to-one.
@@ -29,9 +30,12 @@ def term_funnel_features(terms: DataFrame, counts: DataFrame, measures: Sequence
     pairs = interval_pairs(base.select(*TERM_KEY, "account_id", "start_date", "end_date"),
                            counts.select("account_id", "created_at", *measures),
                            "account_id", "start_date", "end_date", "created_at", closed)
+    # ``counts`` has one row per account and creation time and a term has one
+    # account, so each pair of a term is a distinct creation time: a plain count
+    # gives the number of distinct in-range times without a distinct aggregate.
     per_term = pairs.groupBy(*TERM_KEY).agg(
         *[F.sum(m).alias(m) for m in measures],
-        F.countDistinct("created_at").alias("__times"))
+        F.count(F.lit(1)).alias("__times"))
     out = base.join(per_term, list(TERM_KEY), "left")
     times = F.coalesce(F.col("__times"), F.lit(0)).cast("bigint")
     len_cols = {field: F.when(F.col("length_bin") == F.lit(label), times).otherwise(F.lit(0).cast("bigint"))

@@ -148,33 +148,40 @@ def approx_quantile_edges(df: DataFrame, col: str, q: int = 4,
         (F.col("i") / F.lit(float(q))).alias("q"), F.col("edge").cast("int").alias("edge"))
 
 
-def with_quantile_bins(df: DataFrame, col: str, edges: DataFrame,
+def edge_values(edges: DataFrame) -> list[float]:
+    """The edges of a one-row :func:`quantile_edges` result (a bounded aggregate)."""
+    row = edges.collect()[0]
+    if row["edges"] is None:
+        raise ValueError("no rows to take quantile edges from")
+    return [float(e) for e in row["edges"]]
+
+
+def with_quantile_bins(df: DataFrame, col: str, edges: DataFrame | Sequence[float],
                        labels: Sequence[str] = P.LENGTH_BIN_LABELS,
                        prefix: str = "length_bin") -> DataFrame:
     """Right-closed bins at the given edges; bin 0 includes its lower edge.
 
-    ``edges`` is the one-row result of :func:`quantile_edges`, joined as a
-    broadcast. Equal neighbouring edges fail the job, since the bins would overlap.
+    ``edges`` is the one-row result of :func:`quantile_edges` or a list of
+    ``len(labels) + 1`` numbers. Equal neighbouring edges raise, since the bins
+    would overlap.
     """
+    e = edge_values(edges) if isinstance(edges, DataFrame) else [float(x) for x in edges]
     q = len(labels)
-    e = F.col("__edges")
+    if len(e) != q + 1:
+        raise ValueError(f"need {q + 1} edges, got {len(e)}")
+    if any(e[i] == e[i + 1] for i in range(q)):
+        raise ValueError(f"length quantile edges repeat: {e}")
     m = F.col(col).cast("double")
     ordinal = F.when((m >= e[0]) & (m <= e[1]), F.lit(0))
     for i in range(1, q):
         ordinal = ordinal.when((m > e[i]) & (m <= e[i + 1]), F.lit(i))
-    repeated = F.lit(False)
-    for i in range(q):
-        repeated = repeated | (e[i] == e[i + 1])
-    label = F.element_at(F.array(*[F.lit(x) for x in labels]), ordinal + 1)
-    checked = F.when(repeated, F.raise_error(
-        F.concat(F.lit("length quantile edges repeat: "), F.to_json(e))).cast("int")).otherwise(ordinal)
-    out = df.crossJoin(F.broadcast(edges.select(F.col("edges").alias("__edges"))))
-    out = out.withColumn(f"{prefix}_ordinal", checked)
+    out = df.withColumn(f"{prefix}_ordinal", ordinal)
+    o = F.col(f"{prefix}_ordinal")
     return out.withColumns({
-        prefix: label,
-        "lower_edge": e[F.col(f"{prefix}_ordinal")],
-        "upper_edge": e[F.col(f"{prefix}_ordinal") + 1],
-    }).drop("__edges")
+        prefix: F.element_at(F.array(*[F.lit(x) for x in labels]), o + 1),
+        "lower_edge": F.element_at(F.array(*[F.lit(x) for x in e]), o + 1),
+        "upper_edge": F.element_at(F.array(*[F.lit(x) for x in e]), o + 2),
+    })
 
 
 def with_fixed_length_bin(df: DataFrame, col: str = "months", out: str = "fixed_length_bin") -> DataFrame:
@@ -300,9 +307,13 @@ def cleaning_funnel(deals: DataFrame, terms: DataFrame) -> DataFrame:
     labelled = terms.agg(F.count(F.lit(1)).alias("c7"))
     names = ["raw_rows", "after_footer_removal", "after_waitlist_removal",
              "after_completeness_filter", "after_length_parsing", "dated_terms", "labelled_terms"]
-    both = counts.crossJoin(labelled)
+    return stack_counts(counts, names[:6], 1).unionByName(stack_counts(labelled, names[6:], 7))
+
+
+def stack_counts(wide: DataFrame, names: Sequence[str], first_step: int) -> DataFrame:
+    """One (step, checkpoint, row_count) row per count column ``c<step>`` of a one-row table."""
     stack = F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("step"), F.lit(n).alias("checkpoint"),
-                 F.col(f"c{i + 1}").cast("bigint").alias("row_count"))
+        F.struct(F.lit(first_step + i).alias("step"), F.lit(n).alias("checkpoint"),
+                 F.col(f"c{first_step + i}").cast("bigint").alias("row_count"))
         for i, n in enumerate(names)]))
-    return both.select(stack.alias("s")).select("s.*")
+    return wide.select(stack.alias("s")).select("s.*")

@@ -50,21 +50,28 @@ def min_max_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_min_max(df: DataFrame, stats: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(x - min) / (max - min)`` with the given statistics; a constant column is 0."""
-    out = df.crossJoin(F.broadcast(stats))
+    """``(x - min) / (max - min)`` with the given statistics; a constant column is 0.
+
+    ``stats`` is the one-row result of :func:`min_max_stats`; its values become
+    literals of the scaling expressions.
+    """
+    row = stats.collect()[0]
     scaled = {}
     for c in cols:
-        lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
+        lo, hi = row[f"__min_{c}"], row[f"__max_{c}"]
         x = F.col(c).cast("double")
-        scaled[c] = F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
-    return out.withColumns(scaled).drop(*stats.columns)
+        if lo is None or hi is None or hi == lo:
+            scaled[c] = F.lit(0.0)
+        else:
+            scaled[c] = (x - F.lit(lo)) / F.lit(hi - lo)
+    return df.withColumns(scaled)
 
 
 def min_max_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Min-max scale ``cols`` over all rows of ``df``.
 
-    The statistics are one global aggregate (partial per task), joined back as a
-    one-row broadcast, so the scan is read twice but nothing is shuffled by key.
+    The statistics are one global aggregate (partial per task, a single row),
+    so nothing is shuffled by key.
     """
     return apply_min_max(df, min_max_stats(df, cols), cols)
 

@@ -95,15 +95,16 @@ def one_hot(df: DataFrame, col: str, categories: Sequence[tuple[str, str]]) -> D
                            for name, field in categories})
 
 
-def percent_text(part: str, total: str) -> "F.Column":
+def percent_text(part: str, total) -> "F.Column":
     """``part / total`` as a percent with two decimals and ``%``, rounded half to even.
 
     Computed in integer hundredths of a percent, so the rounding sees the exact ratio.
     """
+    t = F.col(total) if isinstance(total, str) else F.lit(total)
     scaled = F.col(part).cast("long") * F.lit(10000)
-    q = F.floor(scaled / F.col(total)).cast("long")
-    r = scaled - q * F.col(total)
-    up = (F.lit(2) * r > F.col(total)) | ((F.lit(2) * r == F.col(total)) & (q % 2 == 1))
+    q = F.floor(scaled / t).cast("long")
+    r = scaled - q * t
+    up = (F.lit(2) * r > t) | ((F.lit(2) * r == t) & (q % 2 == 1))
     hundredths = q + up.cast("long")
     return F.concat((hundredths / 100).cast("long").cast("string"), F.lit("."),
                     F.lpad((hundredths % 100).cast("string"), 2, "0"), F.lit("%"))
@@ -113,6 +114,6 @@ def value_breakdown(df: DataFrame, col: str) -> DataFrame:
     """Count of each non-null value with its share of all non-null values as ``12.34%``,
     most frequent first."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count").alias("__total"))
-    out = counts.crossJoin(F.broadcast(total)).withColumn("share", percent_text("count", "__total"))
-    return out.drop("__total").orderBy(F.col("count").desc(), F.col(col))
+    total = df.agg(F.count(col).alias("n")).collect()[0]["n"]
+    out = counts.withColumn("share", percent_text("count", max(int(total), 1)))
+    return out.orderBy(F.col("count").desc(), F.col(col))

@@ -231,11 +231,11 @@ def train_and_evaluate(spark: SparkSession, balanced: DataFrame, feats: list[str
     best = max(range(len(results)), key=lambda i: (results[i][2], -i))
     c, p, cv_acc = results[best]
     cm = M.confusion_matrix(stored, "label", "prediction")
-    acc = stored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a"))
-    return cm.crossJoin(acc).select(
+    test_acc = M.accuracy(stored, "label", "prediction")
+    return cm.select(
         "actual", "predicted", "count", F.lit(float(c)).alias("best_c"),
         F.lit(p).alias("best_penalty"), F.lit(float(cv_acc)).alias("cv_accuracy"),
-        F.col("a").alias("test_accuracy"))
+        F.lit(test_acc).alias("test_accuracy"))
 
 
 def churn_model_training(spark: SparkSession, root: str) -> DataFrame:

@@ -131,11 +131,14 @@ def opportunity_quality_report(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
                    .alias("shared_account_created")))
     names = ["rows", "null_contact", "null_account", "unparseable_created", "closed",
-             "off_vocabulary_lead_source", "shared_account_created"]
-    both = totals.crossJoin(shared)
-    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint")
-                                         .alias("row_count")) for n in names]))
-    return both.select(stack.alias("s")).select("s.*")
+             "off_vocabulary_lead_source"]
+
+    def stack(wide, cols):
+        rows = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint")
+                                            .alias("row_count")) for n in cols]))
+        return wide.select(rows.alias("s")).select("s.*")
+
+    return stack(totals, names).unionByName(stack(shared, ["shared_account_created"]))
 
 
 def funnel_conversion_by_quarter(spark: SparkSession, root: str) -> DataFrame:
