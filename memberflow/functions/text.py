@@ -50,9 +50,13 @@ DECIMAL_NOISE = r"[,$%\s]"
 NON_WORD = r"(?U)[^\w]"
 
 
+# The characters DECIMAL_NOISE matches, for a character-by-character delete.
+_NOISE_CHARS = ",$% \t\n\r\f\u000b"
+
+
 def decimal_text(c: str | Column) -> Column:
     """Metric text with grouping, currency, percent marks and blanks removed."""
-    return F.regexp_replace(_col(c), DECIMAL_NOISE, "")
+    return F.translate(_col(c), _NOISE_CHARS, "")
 
 
 def is_decimal_text(c: str | Column) -> Column:

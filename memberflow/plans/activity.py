@@ -9,8 +9,10 @@ from memberflow import presets as P
 from memberflow.operators import activity as A
 from memberflow.operators.attribution import TERM_KEY, activity_rollup, with_activity
 from memberflow.operators.intervals import interval_pairs
-from memberflow.plans.opportunities import term_funnel_features
+from memberflow.plans.opportunities import stored_funnel_features, term_funnel_features
+from memberflow.session import stage_path
 from memberflow.sources.exports import read_activity, read_activity_files, table_path
+from memberflow.sources.files import parquet_store
 
 
 def load_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +31,16 @@ def cleaned(spark: SparkSession, root: str, mode: str = "decimal") -> DataFrame:
     return A.clean_metrics(union(spark, root), mode=mode)
 
 
+def stored_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned activity written once and read back.
+
+    The text parsing then runs once, spread over all tasks, and the interval
+    join scans typed columns whose null tests reach the Parquet reader, instead
+    of re-evaluating the parse inside pushed-down filters.
+    """
+    return parquet_store(cleaned(spark, root), stage_path(spark, root, "clean_activity_metrics"))
+
+
 def activity_exports_union(spark: SparkSession, root: str) -> DataFrame:
     """Activity exports as one table bound by column name, matched date parsed strictly."""
     return union(spark, root)
@@ -52,7 +64,7 @@ def activity_pairs(features: DataFrame, activity: DataFrame) -> DataFrame:
 
 def term_activity_interval_join(spark: SparkSession, root: str) -> DataFrame:
     """Terms paired with the activity rows of their account inside their range."""
-    return activity_pairs(term_funnel_features(spark, root), cleaned(spark, root))
+    return activity_pairs(term_funnel_features(spark, root), stored_cleaned(spark, root))
 
 
 def term_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +73,8 @@ def term_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_features(spark: SparkSession, root: str) -> DataFrame:
-    features = term_funnel_features(spark, root)
-    rollup = activity_rollup(activity_pairs(features, cleaned(spark, root)), P.ACTIVITY_METRICS)
+    features = stored_funnel_features(spark, root)
+    rollup = activity_rollup(activity_pairs(features, stored_cleaned(spark, root)), P.ACTIVITY_METRICS)
     return with_activity(features, rollup, P.ACTIVITY_METRICS)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from memberflow import presets as P
 from memberflow.operators import deals as D
-from memberflow.session import output_path
+from memberflow.session import output_path, stage_path
 from memberflow.sources.exports import read_deals, table_path
+from memberflow.sources.files import parquet_store
 
 # Exports run to this day; terms are labelled as of its start.
 AS_OF = dt.datetime(2024, 6, 30)
@@ -24,6 +25,11 @@ def terms(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return D.membership_terms(load_deals(spark, root), as_of)
 
 
+def stored_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The term table written once and read back, for jobs that read it more than once."""
+    return parquet_store(terms(spark, root), stage_path(spark, root, "membership_terms"))
+
+
 def deals_export_scan(spark: SparkSession, root: str) -> DataFrame:
     """All deal rows as text with missing-value tokens as null."""
     return load_deals(spark, root)
@@ -152,3 +158,23 @@ def renewal_rate_by_length_bin(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("terms"),
                  F.count_if(F.col("status") == P.RENEWAL).alias("renewed"))
             .withColumn("renewal_rate", F.col("renewed") / F.col("terms")))
+
+
+def cohort_renewal_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Retention by cohort: per first-term start year, the share of accounts that
+    reached their 1st, 2nd, 3rd ... term.
+
+    Terms are reduced to one row per account (cohort year, number of terms) and
+    then to a histogram per cohort before the curve is expanded, so even an
+    account with a huge number of terms costs one row.
+    """
+    per_account = terms(spark, root).groupBy("account_id").agg(
+        F.year(F.min("start_date")).alias("cohort_year"), F.count(F.lit(1)).alias("n_terms"))
+    histogram = per_account.groupBy("cohort_year", "n_terms").agg(F.count(F.lit(1)).alias("accounts"))
+    curve = (histogram.withColumn("term_number", F.explode(F.sequence(F.lit(1), F.col("n_terms").cast("int"))))
+             .groupBy("cohort_year", "term_number").agg(F.sum("accounts").alias("accounts")))
+    cohort = Window.partitionBy("cohort_year")
+    return curve.select(
+        F.col("cohort_year").cast("int"), F.col("term_number").cast("int"),
+        F.col("accounts").cast("bigint"),
+        (F.col("accounts") / F.max("accounts").over(cohort)).alias("retention"))

@@ -120,9 +120,11 @@ def split_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return write_training_split(feature_table(spark, root), feats, output_path(spark, "training_split"))
 
 
-def _balanced(spark: SparkSession, root: str, blocked: bool = False) -> DataFrame:
+def _balanced(spark: SparkSession, root: str, blocked: bool = False,
+              table: DataFrame | None = None) -> DataFrame:
     feats = fields(spark, root)
-    rows = training_rows(spark, root).select(*KEYS, "label", *feats)
+    table = table if table is not None else feature_table(spark, root)
+    rows = table.where(F.col("cohort") == "training").select(*KEYS, "label", *feats)
     if blocked:
         out = S.blocked_centroid_undersample(rows, feats, "label", seed=SEED)
     else:
@@ -142,9 +144,12 @@ def blocked_centroid_undersample(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model jobs
 
-def fitted_model(spark: SparkSession, root: str) -> tuple[PipelineModel, list[str]]:
+def fitted_model(spark: SparkSession, root: str,
+                 table: DataFrame | None = None) -> tuple[PipelineModel, list[str]]:
     feats = fields(spark, root)
-    return M.logistic_fit(training_rows(spark, root), feats, "label", c=1.0, penalty="l2"), feats
+    table = table if table is not None else feature_table(spark, root)
+    train = table.where(F.col("cohort") == "training")
+    return M.logistic_fit(train, feats, "label", c=1.0, penalty="l2"), feats
 
 
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +159,9 @@ def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
-    model, _ = fitted_model(spark, root)
-    return M.score(model, scoring_rows(spark, root), KEYS)
+    table = feature_table(spark, root)
+    model, _ = fitted_model(spark, root, table)
+    return M.score(model, table.where(F.col("cohort") == "scoring"), KEYS)
 
 
 def predict_class(spark: SparkSession, root: str) -> DataFrame:
@@ -171,11 +177,12 @@ def renewal_probability_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store_reload(spark: SparkSession, root: str) -> DataFrame:
     """Model saved, reloaded and checked to score identically."""
-    model, _ = fitted_model(spark, root)
+    table = feature_table(spark, root)
+    model, _ = fitted_model(spark, root, table)
     path = output_path(spark, "logistic_model")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    rows = scoring_rows(spark, root)
+    rows = table.where(F.col("cohort") == "scoring")
     a = M.score(model, rows, KEYS).select(*KEYS, F.col("renew_probability").alias("__saved"))
     b = M.score(reloaded, rows, KEYS).select(*KEYS, "prediction", "renew_probability")
     both = b.join(a, list(KEYS), "inner")
@@ -238,10 +245,12 @@ def train_and_evaluate(spark: SparkSession, balanced: DataFrame, feats: list[str
         F.lit(test_acc).alias("test_accuracy"))
 
 
-def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
+def churn_model_training(spark: SparkSession, root: str,
+                         table: DataFrame | None = None) -> DataFrame:
     """Balance, split, tune, save model and hold-out predictions, and evaluate."""
     feats = fields(spark, root)
-    balanced = parquet_store(_balanced(spark, root), output_path(spark, "balanced_training"))
+    balanced = parquet_store(_balanced(spark, root, table=table),
+                             output_path(spark, "balanced_training"))
     return train_and_evaluate(spark, balanced, feats)
 
 
@@ -271,7 +280,7 @@ def churn_scoring_report(spark: SparkSession, root: str) -> DataFrame:
     try:
         model = PipelineModel.load(model_path)
     except Exception:
-        churn_model_training(spark, root)
+        churn_model_training(spark, root, table)
         model = PipelineModel.load(model_path)
     scoring_path = output_path(spark, "scoring_set")
     write_scoring_set(table, feats, scoring_path)
@@ -284,5 +293,5 @@ def churn_scoring_report(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_main_flow(spark: SparkSession, root: str) -> DataFrame:
     """Feature building, training and evaluation end to end from the raw exports."""
-    feature_table_build(spark, root)
-    return churn_model_training(spark, root)
+    table = feature_table_build(spark, root)
+    return churn_model_training(spark, root, table)

@@ -11,7 +11,9 @@ from memberflow.functions.rules import interval_position as position_expr
 from memberflow.operators import funnel as FN
 from memberflow.operators.attribution import term_funnel_features as build_funnel_features
 from memberflow.operators.intervals import interval_pairs, keyed_pairs, with_keys_present
-from memberflow.plans.deals import terms as load_terms
+from memberflow.plans.deals import stored_terms as load_terms
+from memberflow.session import stage_path
+from memberflow.sources.files import parquet_store
 from memberflow.sources.exports import (
     category_vocabulary,
     read_column_contract,
@@ -156,12 +158,22 @@ def measure_fields(spark: SparkSession, root: str) -> list[str]:
             + list(P.STAGE_FIELDS))
 
 
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Category counts written once and read back (the interval joins read them twice)."""
+    return parquet_store(counts(spark, root), stage_path(spark, root, "opportunity_category_counts"))
+
+
 def term_funnel_features(spark: SparkSession, root: str) -> DataFrame:
     """Opportunity counts and length features attributed to each term by date range."""
-    return build_funnel_features(load_terms(spark, root), counts(spark, root),
+    return build_funnel_features(load_terms(spark, root), stored_counts(spark, root),
                                  measure_fields(spark, root))
 
 
+def stored_funnel_features(spark: SparkSession, root: str) -> DataFrame:
+    return parquet_store(term_funnel_features(spark, root),
+                         stage_path(spark, root, "term_funnel_features"))
+
+
 def interval_position(spark: SparkSession, root: str) -> DataFrame:
     """Position of each closed opportunity's creation against each term of its account."""
     t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
@@ -174,7 +186,7 @@ def interval_position(spark: SparkSession, root: str) -> DataFrame:
 def term_opportunity_interval_join(spark: SparkSession, root: str) -> DataFrame:
     """Left interval join of terms to the opportunity counts of their account."""
     t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
-    c = counts(spark, root).select("account_id", "created_at", "oppty_count")
+    c = stored_counts(spark, root).select("account_id", "created_at", "oppty_count")
     base = with_keys_present(t, c, "account_id")
     pairs = interval_pairs(base, c, "account_id", "start_date", "end_date", "created_at")
     unmatched = base.join(pairs.select("deal_id", "seq"), ["deal_id", "seq"], "left_anti")

@@ -37,3 +37,10 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def stage_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of an intermediate table built from the tables under ``root``."""
+    import hashlib
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, "stages", key, name)

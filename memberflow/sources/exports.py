@@ -59,6 +59,24 @@ def apply_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None,
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    The exports carry per-row text parsing; a table stored as one or two large
+    row groups would otherwise be parsed by one or two tasks. Scans of many
+    files already have enough partitions and are left as they are.
+    """
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if partitions < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", **options) -> DataFrame:
     """Read a table with a declared schema; ``fmt`` is any Spark batch format."""
@@ -68,20 +86,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return reader.options(**options).load(path)
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType,
+                fmt: str = "parquet", **options) -> DataFrame:
+    return apply_missing_tokens(spread(read_table(spark, path, schema, fmt, **options)))
+
+
 def read_deals(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Deal export, all 18 columns as text, missing-value tokens as null."""
-    return apply_missing_tokens(read_table(spark, path, DEALS_SCHEMA, fmt, **options))
+    return read_export(spark, path, DEALS_SCHEMA, fmt, **options)
 
 
 def read_opportunities(spark: SparkSession, path: str, fmt: str = "parquet",
                        **options) -> DataFrame:
     """Opportunity export, all 15 columns as text, missing-value tokens as null."""
-    return apply_missing_tokens(read_table(spark, path, OPPORTUNITIES_SCHEMA, fmt, **options))
+    return read_export(spark, path, OPPORTUNITIES_SCHEMA, fmt, **options)
 
 
 def read_activity(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Unioned attorney activity exports, text metrics, missing-value tokens as null."""
-    return apply_missing_tokens(read_table(spark, path, ACTIVITY_SCHEMA, fmt, **options))
+    return read_export(spark, path, ACTIVITY_SCHEMA, fmt, **options)
 
 
 def read_column_contract(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         s = df[c]
         if pd.api.types.is_datetime64_any_dtype(s):
-            df[c] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
+            df[c] = s.map(lambda v: None if pd.isna(v) else str(pd.Timestamp(v)))
         elif s.dtype == object:
             def fix(v):
                 if v is None or (isinstance(v, float) and np.isnan(v)):

@@ -11,7 +11,7 @@ def test_scan_prunes_columns(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     p = plan(deals.drop_footer_rows(spark, root).select("deal_id"))
     assert "ReadSchema: struct<deal_id:string,opportunity_id:string>" in p
-    assert "Exchange" not in p
+    assert "hashpartitioning" not in p
 
 
 def test_interval_joins_are_equi_joins_without_python(spark, data_dir):
