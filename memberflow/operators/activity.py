@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from memberflow import presets as P
 from memberflow.functions.dates import parse_timestamp, parse_timestamp_strict
 from memberflow.functions.text import clean_decimal, clean_strip_integer, decimal_text, DECIMAL_PATTERN
+from memberflow.sources.exports import broadcast_if_small
 
 UNION_COLUMNS = ("account_id", "matched_at", "login_name", "attorney_id", *P.ACTIVITY_METRICS,
                  "export_file", "exported_at")
@@ -19,11 +20,12 @@ def enforce_file_headers(activity: DataFrame, files: DataFrame,
                          metrics: Sequence[str] = P.ACTIVITY_METRICS) -> DataFrame:
     """Null every metric that the row's export file does not list in its header.
 
-    ``files`` has one row per export file (a small listing that does not grow
-    with the rows), so it is broadcast; rows of unlisted files keep their values.
+    ``files`` has one row per export file (a listing that grows with the number
+    of exports, not with the rows), so it is broadcast when small; rows of
+    unlisted files keep their values.
     """
     listing = files.select(F.col("file_name").alias("__file"), F.col("header").alias("__header"))
-    joined = activity.join(F.broadcast(listing), activity["export_file"] == listing["__file"], "left")
+    joined = activity.join(broadcast_if_small(listing), activity["export_file"] == listing["__file"], "left")
     fixed = {m: F.when(F.col("__header").isNull() | F.array_contains("__header", m), F.col(m))
              for m in metrics}
     return joined.withColumns(fixed).drop("__file", "__header")

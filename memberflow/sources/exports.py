@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberflow import presets as P
-from memberflow.functions.text import null_if_token
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
@@ -48,15 +47,40 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Largest table we hint as a broadcast side: small lookup tables only.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged
+    (the planner then picks a shuffle join)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def apply_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None,
                          tokens: Sequence[str] = P.MISSING_TOKENS) -> DataFrame:
-    """Null out exact missing-value tokens in the string columns (all by default)."""
+    """Null out exact missing-value tokens in the string columns (all by default).
+
+    Built as one SQL projection, so a wide export costs one planning call
+    rather than one per column and token.
+    """
     text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     targets = set(columns) if columns is not None else text_cols
-    return df.select([
-        null_if_token(F.col(c), tokens).alias(c) if c in targets and c in text_cols else F.col(c)
-        for c in df.columns
-    ])
+    listed = ", ".join(_sql_string(t) for t in tokens)
+    exprs = []
+    for c in df.columns:
+        q = "`" + c.replace("`", "``") + "`"
+        if c in targets and c in text_cols:
+            exprs.append(f"CASE WHEN {q} IN ({listed}) THEN NULL ELSE {q} END AS {q}")
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def spread(df: DataFrame) -> DataFrame:
