@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from memberflow import presets as P
 from memberflow.operators import features as FT
 from memberflow.operators import model as M
 from memberflow.operators import sampling as S
@@ -41,10 +40,6 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(spark, root).where(F.col("cohort") == "training")
 
 
-def scoring_rows(spark: SparkSession, root: str) -> DataFrame:
-    return feature_table(spark, root).where(F.col("cohort") == "scoring")
-
-
 def scoring_schema(feats: list[str]) -> T.StructType:
     return T.StructType(
         [T.StructField("deal_id", T.StringType()), T.StructField("seq", T.IntegerType()),

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from memberflow import presets as P
 from memberflow.functions.rules import dropout_stage, length_months
@@ -147,4 +146,3 @@ def test_drop_columns_rejects_unknown_names(spark):
         D.drop_columns(df, ["X9"])
     assert df.select("X1", "X2").collect() == [(1, 3), (2, 4)]
     assert [r.Y for r in df.select("Y").collect()] == [0, 1]
-    assert F is not None
