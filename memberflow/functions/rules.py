@@ -56,6 +56,16 @@ def sentinel_fallback(value: str | Column, fallback: str | Column,
     return F.when(value.isin(list(sentinels)), _col(fallback)).otherwise(value)
 
 
+def timestamp_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime, date or ISO text, independent of
+    the session time zone (the value is carried as text, not as an instant)."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else (
+        value.isoformat() if hasattr(value, "isoformat") else str(value))
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def term_status(has_successor: str | Column, next_type: str | Column, end: str | Column,
                 as_of, grace_months: int = P.GRACE_MONTHS) -> Column:
     """Status of a term from its successor, its end and the evaluation instant.
@@ -63,7 +73,7 @@ def term_status(has_successor: str | Column, next_type: str | Column, end: str |
     Returns null for terms to drop (successor typed ``no value``).
     """
     has_successor, next_type, end = _col(has_successor), _col(next_type), _col(end)
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = timestamp_literal(as_of)
     cutoff = F.timestamp_add("MONTH", F.lit(-grace_months), as_of_lit)
     return (
         F.when(has_successor & (next_type == P.NO_VALUE), F.lit(None).cast("string"))

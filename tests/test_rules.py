@@ -146,3 +146,14 @@ def test_drop_columns_rejects_unknown_names(spark):
         D.drop_columns(df, ["X9"])
     assert df.select("X1", "X2").collect() == [(1, 3), (2, 4)]
     assert [r.Y for r in df.select("Y").collect()] == [0, 1]
+
+
+def test_labels_do_not_depend_on_the_session_time_zone(spark):
+    before = {r.deal_id: r.status for r in hand_terms(spark).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = {r.deal_id: r.status for r in hand_terms(spark).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
