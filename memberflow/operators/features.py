@@ -32,9 +32,15 @@ def contract_check(table: DataFrame, contract: DataFrame,
                          F.coalesce(F.col("in_contract"), F.lit(False)).alias("in_contract"))
 
 
-def require_contract(table: DataFrame, contract: DataFrame) -> None:
-    """Raise when the table's columns differ from the contract (both are metadata-sized)."""
-    declared = [r["field_name"] for r in contract_rows(contract)]
+def require_contract(table: DataFrame, contract: DataFrame | Sequence[str]) -> None:
+    """Raise when the table's columns differ from the contract (both are metadata-sized).
+
+    ``contract`` is the contract table or its list of field names.
+    """
+    if isinstance(contract, DataFrame):
+        declared = [r["field_name"] for r in contract_rows(contract)]
+    else:
+        declared = list(contract)
     names = [c for c in table.columns if c not in ("deal_id", "seq")]
     extra = sorted(set(names) - set(declared))
     missing = sorted(set(declared) - set(names))
@@ -86,7 +92,8 @@ def with_cohorts(df: DataFrame, status: str = "status") -> DataFrame:
     })
 
 
-def feature_table(features: DataFrame, contract: DataFrame, features_list: Sequence[str],
+def feature_table(features: DataFrame, contract: DataFrame | Sequence[str],
+                  features_list: Sequence[str],
                   scale_rows: DataFrame | None = None) -> DataFrame:
     """Checked, pruned and scaled feature table with cohort and label.
 

@@ -13,7 +13,7 @@ from memberflow.operators import sampling as S
 from memberflow.plans.activity import activity_features
 from memberflow.plans.opportunities import load_contract
 from memberflow.session import output_path
-from memberflow.sources.exports import feature_fields
+from memberflow.sources.exports import contract_rows
 from memberflow.sources.files import csv_sink, parquet_store, read_csv_with_schema
 
 KEYS = ("deal_id", "seq")
@@ -22,7 +22,8 @@ SEED = 0
 
 
 def fields(spark: SparkSession, root: str) -> list[str]:
-    return feature_fields(load_contract(spark, root))
+    """Model feature names in contract order."""
+    return [r["field_name"] for r in contract_rows(load_contract(spark, root)) if r["is_feature"]]
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +32,10 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     Every later step (statistics, cohorts, model fits) starts from the written
     table, so a lost executor recomputes from Parquet, not from the raw exports.
     """
-    contract = load_contract(spark, root)
-    table = FT.feature_table(activity_features(spark, root), contract, feature_fields(contract))
+    rows = contract_rows(load_contract(spark, root))
+    declared = [r["field_name"] for r in rows]
+    feats = [r["field_name"] for r in rows if r["is_feature"]]
+    table = FT.feature_table(activity_features(spark, root), declared, feats)
     return parquet_store(table, output_path(spark, "feature_table"))
 
 
@@ -251,8 +254,7 @@ def churn_model_training(spark: SparkSession, root: str,
 
 def split_first_training(spark: SparkSession, root: str) -> DataFrame:
     """Scaling and balancing fitted on training rows only; evaluated on untouched test rows."""
-    contract = load_contract(spark, root)
-    feats = feature_fields(contract)
+    feats = fields(spark, root)
     raw = FT.with_cohorts(activity_features(spark, root)).where(F.col("cohort") == "training")
     raw = parquet_store(raw, output_path(spark, "unscaled_training"))
     split = S.train_test_split(raw, KEYS, TEST_SIZE, SEED)

@@ -42,9 +42,9 @@ def closed(spark: SparkSession, root: str) -> DataFrame:
     return FN.closed_opportunities(load_opportunities(spark, root))
 
 
-def counts(spark: SparkSession, root: str) -> DataFrame:
-    return FN.category_counts(closed(spark, root), lead_source_vocabulary(spark, root),
-                              stage_vocabulary())
+def counts(spark: SparkSession, root: str, sources: list[tuple[str, str]] | None = None) -> DataFrame:
+    sources = sources if sources is not None else lead_source_vocabulary(spark, root)
+    return FN.category_counts(closed(spark, root), sources, stage_vocabulary())
 
 
 def opportunities_export_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -153,20 +153,24 @@ def funnel_conversion_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- attribution
 
-def measure_fields(spark: SparkSession, root: str) -> list[str]:
-    return (["oppty_count"] + [f for _, f in lead_source_vocabulary(spark, root)]
-            + list(P.STAGE_FIELDS))
+def measure_fields(spark: SparkSession, root: str,
+                   sources: list[tuple[str, str]] | None = None) -> list[str]:
+    sources = sources if sources is not None else lead_source_vocabulary(spark, root)
+    return ["oppty_count"] + [f for _, f in sources] + list(P.STAGE_FIELDS)
 
 
-def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+def stored_counts(spark: SparkSession, root: str,
+                  sources: list[tuple[str, str]] | None = None) -> DataFrame:
     """Category counts written once and read back (the interval joins read them twice)."""
-    return parquet_store(counts(spark, root), stage_path(spark, root, "opportunity_category_counts"))
+    return parquet_store(counts(spark, root, sources),
+                         stage_path(spark, root, "opportunity_category_counts"))
 
 
 def term_funnel_features(spark: SparkSession, root: str) -> DataFrame:
     """Opportunity counts and length features attributed to each term by date range."""
-    return build_funnel_features(load_terms(spark, root), stored_counts(spark, root),
-                                 measure_fields(spark, root))
+    sources = lead_source_vocabulary(spark, root)
+    return build_funnel_features(load_terms(spark, root), stored_counts(spark, root, sources),
+                                 measure_fields(spark, root, sources))
 
 
 def stored_funnel_features(spark: SparkSession, root: str) -> DataFrame:
