@@ -14,7 +14,7 @@ size, and each band has its own number of segments. Steps:
 3. Candidates are compared exactly, shingle by shingle. First each set is compared with
    one other of a segment, over several rounds. What is linked by then needs no further
    comparison, so a large group of near copies costs a few comparisons per text. When a
-   round links nothing new, all sets that may be similar and aren't linked are compared.
+   round finds few links, all sets that may be similar and aren't linked are compared.
 
 Defined results: a null, empty or blank text has no shingles and is linked with nothing; a
 text of fewer than ``WIDTH`` words has one shingle; a row without an id gets no component of
@@ -47,7 +47,10 @@ LARGE = (1 << BAND_BITS) - 1
 # Agreements by which the test of step 2 goes beyond a single one.
 SURPLUS = 2
 # Entries with at most so many unlinked sets have all their pairs compared.
-FEW = 32
+FEW = 200
+SKETCH_BITS = 1024
+# Share of a round's comparisons that must find links for another round to pay.
+WORTHWHILE = 0.2
 
 
 def most_differences(size: int) -> int:
@@ -186,12 +189,13 @@ def _shared(index: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, text, needs) of one text for each wanted set.
+    """(set_id, text, size, sketch, needs) of one text for each wanted set.
 
     ``needs`` maps a band to the number of entries that a similar set shares at least.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted, "set_id"))
     schema = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("size", T.LongType()), T.StructField("sketch", T.ArrayType(T.LongType())),
                            T.StructField("needs", T.MapType(T.IntegerType(), T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,21 +207,39 @@ def _candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 for i in np.flatnonzero(in_bitmap(bitmap.value, ids)).tolist():
                     if len(sets[i]) and (key := int(ids[i])) not in seen:
                         seen.add(key)
-                        rows.append((i, [(b, entries(sets[i], b)[1]) for b in bands_of(len(sets[i]))]))
+                        rows.append((i, len(sets[i]), sketch(sets[i]),
+                                     [(b, entries(sets[i], b)[1]) for b in bands_of(len(sets[i]))]))
                 if rows:
-                    at, needs = zip(*rows, strict=True)
+                    at, sizes, sketches, needs = zip(*rows, strict=True)
                     at = pa.array(at, pa.int64())
                     yield pa.RecordBatch.from_arrays([
                         pa.array(ids.view(np.int64)).take(at), batch.column("text").slice(first).take(at),
+                        pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
                         pa.array(needs, pa.map_(pa.int32(), pa.int32()))], names=schema.names)
 
     found = docs.select("text").mapInArrow(run, schema)
-    return found.groupBy("set_id").agg(F.first("text").alias("text"), F.first("needs").alias("needs"))
+    return found.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("text", "size", "sketch", "needs")))
+
+
+def sketch(found: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` parities of a set: two sketches differ in no more bits than the sets in elements."""
+    odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _possible(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow them to be similar."""
+    sides = texts.select("set_id", "size", "sketch")
+    joined = pairs.join(sides.toDF("a", "size_a", "sketch_a"), "a").join(sides.toDF("b", "size_b", "sketch_b"), "b")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    return joined.filter(5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b")).filter(
+        9 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar, compared exactly."""
-    texts = texts.select("set_id", "text")
+    pairs, texts = stored(_possible(pairs, texts), "possible-pairs"), texts.select("set_id", "text")
     joined = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
               .select("a", "b", "text_a", "text_b"))
 
@@ -260,19 +282,20 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     index = stored(shared.withColumn("band", band).join(kept, ["set_id", "band"]).select("entry", "set_id"), "index")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    open_rows, turn, linked = index.withColumn("component", F.col("set_id")), 0, True
-    while linked and _largest(open_rows) > FEW:
+    open_rows, turn, worthwhile = index.withColumn("component", F.col("set_id")), 0, True
+    while worthwhile and _largest(open_rows) > FEW:
         order = F.xxhash64("component", F.lit(turn))
         centres = open_rows.groupBy("entry").agg(
             F.min_by(F.struct("set_id", "component"), F.struct(order, "set_id")).alias("centre"))
         pairs = (open_rows.join(centres, "entry").filter("component <> centre.component")
                  .groupBy("set_id", F.col("centre.set_id").alias("centre")).agg(F.count("*").alias("n"))
                  .groupBy("set_id").agg(F.max_by("centre", F.struct("n", "centre")).alias("centre")))
-        found = stored(_linked(pairs.select(F.least("set_id", "centre").alias("a"),
-                                            F.greatest("set_id", "centre").alias("b")).distinct(), texts), "similar")
-        links, turn, linked = links.union(found), turn + 1, not found.isEmpty()
-        if linked:
-            open_rows = stored(_label(index, links), "open-entries")
+        pairs = stored(pairs.select(F.least("set_id", "centre").alias("a"),
+                                    F.greatest("set_id", "centre").alias("b")).distinct(), "star-pairs")
+        found = stored(_linked(pairs, texts), "similar")
+        links, turn = links.union(found), turn + 1
+        worthwhile = found.count() >= WORTHWHILE * pairs.count()
+        open_rows = stored(_label(index, links), "open-entries")
     return sets, links.union(stored(_linked(_remaining(open_rows, needs), texts), "similar"))
 
 
@@ -288,9 +311,11 @@ def _remaining(rows: DataFrame, needs: DataFrame) -> DataFrame:
              .groupBy("set_id", "other_id", F.col("entry").bitwiseAND(LARGE).cast("int").alias("band"))
              .agg(F.count("*").alias("agreed")))
     need = needs.select("set_id", "band", "need")
+    enough = F.greatest(F.coalesce("need", F.lit(0)), F.coalesce("other_need", F.lit(0)))
+    # Two sets that are both short of segments find each other by the larger ones.
     pairs = (pairs.join(need, ["set_id", "band"], "left")
              .join(need.toDF("other_id", "band", "other_need"), ["other_id", "band"], "left")
-             .filter("agreed >= greatest(coalesce(need, 0), coalesce(other_need, 0))"))
+             .filter((F.col("band") == LARGE) | ((enough > 0) & (F.col("agreed") >= enough))))
     return pairs.select(F.col("set_id").alias("a"), F.col("other_id").alias("b")).distinct()
 
 
