@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 # Each supported pattern: a guard regex, a splitter regex and the order of the
 # fields (year, month, day, hour, minute, second) in the split parts.
 _PATTERNS = {
-    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", "-", ("y", "m", "d")),
-    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "/", ("m", "d", "y")),
-    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "[- :]",
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}\z", "-", ("y", "m", "d")),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}\z", "/", ("m", "d", "y")),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "[- :]",
                             ("y", "m", "d", "H", "M", "S")),
-    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", "[/ :]",
+    "M/d/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z", "[/ :]",
                       ("m", "d", "y", "H", "M")),
 }
 
@@ -60,10 +60,15 @@ def parse_timestamp_strict(c: str | Column, formats: Sequence[str], name: str) -
 
 
 def add_months(ts: str | Column, months: str | Column) -> Column:
-    """Calendar-month offset that keeps the time of day and clamps to month end."""
+    """Calendar-month offset that keeps the time of day and clamps to month end.
+
+    A date past the year 9999 becomes that year's last instant.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
     months = F.col(months) if isinstance(months, str) else months
-    return F.timestamp_add("MONTH", months, ts)
+    last = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+    return F.when(months > 12 * (9998 - F.year(ts)), last).otherwise(
+        F.timestamp_add("MONTH", F.least(months, F.lit(120_000)), ts))
 
 
 def month_index(ts: str | Column) -> Column:

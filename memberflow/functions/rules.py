@@ -36,7 +36,7 @@ def length_months(c: str | Column, strict: bool = False) -> Column:
     first = F.split(t, " ").getItem(0)
     first_int = integer_text(first)
     months = (
-        F.when(t.contains("membership"), first_int * 12)
+        F.when(t.contains("membership"), F.try_multiply(first_int, F.lit(12)))
         .when(t.contains("months"), first_int)
         .otherwise(integer_text(t))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from memberflow import presets as P
 from memberflow.operators import deals as D
-from memberflow.session import output_path, stage_path
+from memberflow.session import stage_path
 from memberflow.sources.exports import read_deals, table_path
 from memberflow.sources.files import parquet_store
 
@@ -101,9 +101,7 @@ def deal_successors(spark: SparkSession, root: str) -> DataFrame:
 
 def membership_terms(spark: SparkSession, root: str) -> DataFrame:
     """Labelled membership terms as of the export end, also written as a Parquet table."""
-    out = terms(spark, root)
-    out.write.mode("overwrite").parquet(output_path(spark, "membership_terms"))
-    return spark.read.parquet(output_path(spark, "membership_terms")).select(*D.TERM_COLUMNS)
+    return stored_terms(spark, root).select(*D.TERM_COLUMNS)
 
 
 def term_status_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,9 @@ from memberflow.operators import model as M
 from memberflow.operators import sampling as S
 from memberflow.plans.activity import activity_features
 from memberflow.plans.opportunities import load_contract
-from memberflow.session import output_path
+from memberflow.session import model_path, stage_path
 from memberflow.sources.exports import contract_rows
-from memberflow.sources.files import csv_sink, parquet_store, read_csv_with_schema
+from memberflow.sources.files import csv_sink, parquet_store, path_exists, read_csv_with_schema
 
 KEYS = ("deal_id", "seq")
 TEST_SIZE = 0.3
@@ -36,7 +36,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     declared = [r["field_name"] for r in rows]
     feats = [r["field_name"] for r in rows if r["is_feature"]]
     table = FT.feature_table(activity_features(spark, root), declared, feats)
-    return parquet_store(table, output_path(spark, "feature_table"))
+    return parquet_store(table, stage_path(spark, root, "feature_table"))
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +71,8 @@ def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
     """Scaled 38-feature term table with cohorts; writes the scoring CSV and training split."""
     feats = fields(spark, root)
     table = feature_table(spark, root)
-    write_scoring_set(table, feats, output_path(spark, "scoring_set"))
-    write_training_split(table, feats, output_path(spark, "training_split"))
+    write_scoring_set(table, feats, stage_path(spark, root, "scoring_set"))
+    write_training_split(table, feats, stage_path(spark, root, "training_split"))
     return table
 
 
@@ -101,7 +101,7 @@ def select_features_label(spark: SparkSession, root: str) -> DataFrame:
 def scoring_set_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Scoring cohort written as CSV with a header and read back with a declared schema."""
     feats = fields(spark, root)
-    path = output_path(spark, "scoring_set")
+    path = stage_path(spark, root, "scoring_set")
     write_scoring_set(feature_table(spark, root), feats, path)
     return read_csv_with_schema(spark, path, scoring_schema(feats))
 
@@ -115,7 +115,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 def split_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Train/test split stored partitioned by split and read back."""
     feats = fields(spark, root)
-    return write_training_split(feature_table(spark, root), feats, output_path(spark, "training_split"))
+    return write_training_split(feature_table(spark, root), feats, stage_path(spark, root, "training_split"))
 
 
 def _balanced(spark: SparkSession, root: str, blocked: bool = False,
@@ -177,7 +177,7 @@ def model_store_reload(spark: SparkSession, root: str) -> DataFrame:
     """Model saved, reloaded and checked to score identically."""
     table = feature_table(spark, root)
     model, _ = fitted_model(spark, root, table)
-    path = output_path(spark, "logistic_model")
+    path = stage_path(spark, root, "logistic_model")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     rows = table.where(F.col("cohort") == "scoring")
@@ -201,7 +201,7 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_store(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out labels and predictions written and read back."""
-    return parquet_store(standin_predictions(spark, root), output_path(spark, "predictions"))
+    return parquet_store(standin_predictions(spark, root), stage_path(spark, root, "predictions"))
 
 
 def grid_search_cv(spark: SparkSession, root: str) -> DataFrame:
@@ -214,25 +214,25 @@ def grid_search_cv(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(data, "c double, penalty string, mean_accuracy double, best boolean")
 
 
-def train_and_evaluate(spark: SparkSession, balanced: DataFrame, feats: list[str],
+def train_and_evaluate(spark: SparkSession, root: str, name: str, balanced: DataFrame, feats: list[str],
                        test: DataFrame | None = None, test_size: float = TEST_SIZE) -> DataFrame:
-    """Split (unless ``test`` is given), tune on the training part, save the model and the
+    """Split (unless ``test`` is given), tune on the training part, save the model as ``name`` and the
     hold-out predictions, and return the evaluation report."""
     keyed = balanced.withColumn("__row", F.coalesce(
         F.concat_ws(":", F.col("deal_id"), F.col("seq").cast("string")),
         F.concat(F.lit("centroid:"), F.sha2(F.to_json(F.struct(*feats)), 256))))
     if test is None:
         split = S.train_test_split(keyed, ["__row"], test_size, SEED)
-        split = parquet_store(split, output_path(spark, "model_split"))
+        split = parquet_store(split, stage_path(spark, root, "model_split"))
         train = split.where(F.col("split") == "train")
         test = split.where(F.col("split") == "test")
     else:
         train = keyed
     folds = S.stratified_folds(train, ["__row"], "label", 5, SEED)
     model, results = M.grid_search_cv(folds, feats, "label", "fold")
-    model.write().overwrite().save(output_path(spark, "churn_model"))
+    model.write().overwrite().save(model_path(spark, root, name))
     scored = model.transform(test).select(*KEYS, "label", F.col("prediction").cast("int"))
-    stored = parquet_store(scored, output_path(spark, "holdout_predictions"))
+    stored = parquet_store(scored, stage_path(spark, root, "holdout_predictions"))
     best = max(range(len(results)), key=lambda i: (results[i][2], -i))
     c, p, cv_acc = results[best]
     cm = M.confusion_matrix(stored, "label", "prediction")
@@ -248,43 +248,41 @@ def churn_model_training(spark: SparkSession, root: str,
     """Balance, split, tune, save model and hold-out predictions, and evaluate."""
     feats = fields(spark, root)
     balanced = parquet_store(_balanced(spark, root, table=table),
-                             output_path(spark, "balanced_training"))
-    return train_and_evaluate(spark, balanced, feats)
+                             stage_path(spark, root, "balanced_training"))
+    return train_and_evaluate(spark, root, "churn_model", balanced, feats)
 
 
 def split_first_training(spark: SparkSession, root: str) -> DataFrame:
     """Scaling and balancing fitted on training rows only; evaluated on untouched test rows."""
     feats = fields(spark, root)
     raw = FT.with_cohorts(activity_features(spark, root)).where(F.col("cohort") == "training")
-    raw = parquet_store(raw, output_path(spark, "unscaled_training"))
+    raw = parquet_store(raw, stage_path(spark, root, "unscaled_training"))
     split = S.train_test_split(raw, KEYS, TEST_SIZE, SEED)
-    split = parquet_store(split, output_path(spark, "split_first"))
+    split = parquet_store(split, stage_path(spark, root, "split_first"))
     train_raw = split.where(F.col("split") == "train")
     stats = FT.min_max_stats(train_raw, feats)
     train = FT.apply_min_max(train_raw, stats, feats).select(*KEYS, "label", *feats)
     test = FT.apply_min_max(split.where(F.col("split") == "test"), stats, feats).select(
         *KEYS, "label", *feats)
     balanced = S.centroid_undersample(train, feats, "label", seed=SEED)
-    balanced = parquet_store(balanced, output_path(spark, "split_first_balanced"))
-    return train_and_evaluate(spark, balanced, feats, test=test)
+    balanced = parquet_store(balanced, stage_path(spark, root, "split_first_balanced"))
+    return train_and_evaluate(spark, root, "split_first_model", balanced, feats, test=test)
 
 
 def churn_scoring_report(spark: SparkSession, root: str) -> DataFrame:
     """Undecided terms scored by the saved model, as the seven-column churn report (also CSV)."""
     feats = fields(spark, root)
-    model_path = output_path(spark, "churn_model")
+    saved = model_path(spark, root, "churn_model")
     table = feature_table(spark, root)
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception:
+    if not path_exists(spark, saved):
         churn_model_training(spark, root, table)
-        model = PipelineModel.load(model_path)
-    scoring_path = output_path(spark, "scoring_set")
+    model = PipelineModel.load(saved)
+    scoring_path = stage_path(spark, root, "scoring_set")
     write_scoring_set(table, feats, scoring_path)
     rows = read_csv_with_schema(spark, scoring_path, scoring_schema(feats))
     scored = M.score(model, rows, ["deal_id", "seq", "account_id", "start_date", "end_date", "status"])
     report = M.prediction_report(scored)
-    csv_sink(report, output_path(spark, "churn_report"))
+    csv_sink(report, stage_path(spark, root, "churn_report"))
     return report
 
 

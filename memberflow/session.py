@@ -1,26 +1,33 @@
 """Where jobs write their outputs.
 
 Outputs go under ``memberflow.output.dir`` when the session sets it, else under
-the cluster's shared checkpoint folder (``spark.checkpoint.dir``), else under
-the SQL warehouse folder. All three are read from the session; nothing here
-picks a machine-local temporary folder.
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``). Only a session
+that runs in a single process may do without either: it gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "memberflow.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; raises when none is set."""
+    """The shared checkpoint folder the session names; a cluster without one is an error."""
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="memberflow-"))
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) "
                        "or memberflow.output.dir before running jobs that write")
 
@@ -29,18 +36,26 @@ def output_root(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    try:
-        return checkpoint_root(spark).rstrip("/") + "/memberflow"
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/memberflow"
+    return checkpoint_root(spark).rstrip("/") + "/memberflow"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def tables_key(root: str) -> str:
+    """A short name for a table folder."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def stage_path(spark: SparkSession, root: str, name: str) -> str:
-    """Folder of an intermediate table built from the tables under ``root``."""
-    import hashlib
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "stages", key, name)
+    """A new folder for a table built from the tables under ``root``.
+
+    Every call gets its own, so no job overwrites a table that another result still reads.
+    """
+    return output_path(spark, "tables", tables_key(root), name, uuid.uuid4().hex)
+
+
+def model_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the latest model of a training job on the tables under ``root``."""
+    return output_path(spark, "models", tables_key(root), name)

@@ -50,7 +50,8 @@ def csv_glob_scan(spark: SparkSession, listing: DataFrame, root: str,
         paths = [f"{root.rstrip('/')}/{f}" for f in g["files"]]
         part = (spark.read.schema(file_schema).option("header", "true")
                 .option("encoding", LATIN_1).option("escape", '"').csv(paths)
-                .withColumn(file_col, F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)))
+                .withColumn(file_col, F.url_decode(F.replace(
+                    F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))))
         parts.append(part)
     if not parts:
         return spark.createDataFrame([], schema)
@@ -71,15 +72,24 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+# Text comes back as it was: blanks kept, quotes doubled, line breaks inside quotes.
+EXACT_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header, replacing an earlier copy at ``path``."""
-    (df.write.mode("overwrite").option("header", "true")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    df.write.mode("overwrite").options(**EXACT_TEXT).csv(path)
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    return spark.read.schema(schema).options(**EXACT_TEXT, multiLine="true").csv(path)
 
 
 def parquet_store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
