@@ -30,7 +30,7 @@ PATTERNS = {
 # What a text must contain to be searched at all.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 ROUNDS = 3
 # Different known tokens that a lexical pattern needs, and the share that must be known.
