@@ -1,7 +1,8 @@
 """Intermediate tables of the text operators, kept in the cluster's shared folder.
 
 A stored table cuts the lineage: a lost executor costs a re-read, not a rebuild.
-Every call writes to a new folder, so jobs never overwrite each other's tables.
+Every call writes to a new folder, so jobs never overwrite each other's tables. The shuffle
+files behind a stored table are never read again, so Spark removes them after the write.
 """
 
 from __future__ import annotations
@@ -13,11 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from memberflow.session import checkpoint_root
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
