@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,8 +46,7 @@ BAND_BITS = 6
 LARGE = (1 << BAND_BITS) - 1
 # Agreements by which the test of step 2 goes beyond a single one.
 SURPLUS = 2
-# Entries with at most so many unlinked sets have all their pairs compared.
-FEW = 200
+# Fewest bits of a set's sketch; larger sets have about a bit for each element.
 SKETCH_BITS = 1024
 # Share of a round's comparisons that must find links for another round to pay.
 WORTHWHILE = 0.2
@@ -222,8 +221,13 @@ def _candidate_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def sketch(found: np.ndarray) -> np.ndarray:
-    """``SKETCH_BITS`` parities of a set: two sketches differ in no more bits than the sets in elements."""
-    odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Parities of a set: two sketches of a length differ in no more bits than the sets in elements.
+
+    The length is a power of two. The halves of a sketch, one XOR the other, are the sketch
+    of half the length.
+    """
+    bits = max(SKETCH_BITS, 1 << (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -231,10 +235,17 @@ def _possible(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches allow them to be similar."""
     sides = texts.select("set_id", "size", "sketch")
     joined = pairs.join(sides.toDF("a", "size_a", "sketch_a"), "a").join(sides.toDF("b", "size_b", "sketch_b"), "b")
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, n: total + n)
-    return joined.filter(5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b")).filter(
-        9 * differing <= F.col("size_a") + F.col("size_b")).select("a", "b")
+
+    def shortened(mine: str, other: str) -> Column:
+        half = (F.size(mine) / 2).cast("int")
+        folded = F.zip_with(F.slice(mine, F.lit(1), half), F.slice(mine, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(mine) > F.size(other), folded).otherwise(F.col(mine))
+
+    # Sets of similar sizes have sketches of one length, or of one and twice that length.
+    differing = F.aggregate(F.zip_with(shortened("sketch_a", "sketch_b"), shortened("sketch_b", "sketch_a"),
+                                       lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return joined.filter(F.when(5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b"),
+                                9 * differing <= F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -283,7 +294,7 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     open_rows, turn, worthwhile = index.withColumn("component", F.col("set_id")), 0, True
-    while worthwhile and _largest(open_rows) > FEW:
+    while worthwhile:
         order = F.xxhash64("component", F.lit(turn))
         centres = open_rows.groupBy("entry").agg(
             F.min_by(F.struct("set_id", "component"), F.struct(order, "set_id")).alias("centre"))
@@ -294,16 +305,11 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                                     F.greatest("set_id", "centre").alias("b")).distinct(), "star-pairs")
         found = stored(_linked(pairs, texts), "similar")
         links, turn = links.union(found), turn + 1
-        worthwhile = found.count() >= WORTHWHILE * pairs.count()
+        worthwhile = found.count() > WORTHWHILE * pairs.count()
         open_rows = stored(_label(index, links), "open-entries")
     return sets, links.union(stored(_linked(_remaining(open_rows, needs), texts), "similar"))
 
 
-def _largest(rows: DataFrame) -> int:
-    """The most sets that share an entry."""
-    return rows.groupBy("entry").count().agg(F.max("count")).first()[0] or 0
-
-
 def _remaining(rows: DataFrame, needs: DataFrame) -> DataFrame:
     """All pairs of unlinked sets that share as many entries as similar sets do."""
     other = rows.toDF("entry", "other_id", "other_component")

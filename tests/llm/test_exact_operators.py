@@ -27,7 +27,7 @@ def made_up(n, seed=1, words="ab cd e fg Hij. k, l m\n no# é".split(" "), longe
 def near_copies(seed=2):
     rng, out = random.Random(seed), [None, "", " \n", "one", "One", "one two three four"]
     for _ in range(25):
-        base = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 6, 9, 20, 60, 300]))]
+        base = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 6, 9, 20, 60, 300, 1100]))]
         for _ in range(rng.randrange(1, 7)):
             copy = list(base)
             for _ in range(rng.randrange(0, 1 + len(base) // 15)):
@@ -54,9 +54,8 @@ def brute_components(texts):
     return {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
+def test_near_duplicates_equal_all_pairs(spark):
     texts = near_copies()
-    monkeypatch.setattr(jaccard_join, "FEW", 3)  # also go through the rounds for large groups
     got = jaccard_join.near_duplicates(docs_of(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts)
     assert jaccard_join.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
@@ -86,8 +85,8 @@ def test_depleted_documents_are_rejected(spark):
 
 def test_personal_data(spark):
     rng = random.Random(3)
-    parts = ["1", "2", "9", ".", "-", " ", "@", "a", "+", "(", "é", "_", "4111111111111111"]
-    texts = [None, "", "9" * 20_000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8", *("".join(rng.choices(parts, k=60)) for _ in range(300))]
+    parts = ["0", "1", "2", "9", ".", "-", " ", "@", "a", "+", "(", "é", "_", "4111111111111111"]
+    texts = [None, "", "9" * 20_000, "a@b.c_d@e.f 1.2.3.4.5.6.7.8", "10.0.0.1 0.0.0.0 1.2.3.256", *("".join(rng.choices(parts, k=60)) for _ in range(300))]
 
     def luhn(d):
         return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
