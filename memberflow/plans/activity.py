@@ -8,6 +8,7 @@ from memberflow import presets as P
 from memberflow.operators import activity as A
 from memberflow.operators.attribution import TERM_KEY, activity_rollup, with_activity
 from memberflow.operators.intervals import interval_pairs
+from memberflow.plans.deals import AS_OF
 from memberflow.plans.opportunities import stored_funnel_features, term_funnel_features
 from memberflow.session import stage_path
 from memberflow.sources.exports import read_activity, read_activity_files, table_path
@@ -71,8 +72,8 @@ def term_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
     return activity_rollup(term_activity_interval_join(spark, root), P.ACTIVITY_METRICS)
 
 
-def activity_features(spark: SparkSession, root: str) -> DataFrame:
-    features = stored_funnel_features(spark, root)
+def activity_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    features = stored_funnel_features(spark, root, as_of)
     rollup = activity_rollup(activity_pairs(features, stored_cleaned(spark, root)), P.ACTIVITY_METRICS)
     return with_activity(features, rollup, P.ACTIVITY_METRICS)
 

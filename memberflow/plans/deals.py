@@ -25,9 +25,9 @@ def terms(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return D.membership_terms(load_deals(spark, root), as_of)
 
 
-def stored_terms(spark: SparkSession, root: str) -> DataFrame:
+def stored_terms(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """The term table written once and read back, for jobs that read it more than once."""
-    return parquet_store(terms(spark, root), stage_path(spark, root, "membership_terms"))
+    return parquet_store(terms(spark, root, as_of), stage_path(spark, root, "membership_terms"))
 
 
 def deals_export_scan(spark: SparkSession, root: str) -> DataFrame:

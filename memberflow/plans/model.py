@@ -11,6 +11,7 @@ from memberflow.operators import features as FT
 from memberflow.operators import model as M
 from memberflow.operators import sampling as S
 from memberflow.plans.activity import activity_features
+from memberflow.plans.deals import AS_OF
 from memberflow.plans.opportunities import load_contract
 from memberflow.session import model_path, stage_path
 from memberflow.sources.exports import contract_rows
@@ -26,8 +27,8 @@ def fields(spark: SparkSession, root: str) -> list[str]:
     return [r["field_name"] for r in contract_rows(load_contract(spark, root)) if r["is_feature"]]
 
 
-def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The scaled feature table, written to the output root and read back.
+def feature_table(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The scaled feature table with terms labelled ``as_of`` an instant, written to the output root and read back.
 
     Every later step (statistics, cohorts, model fits) starts from the written
     table, so a lost executor recomputes from Parquet, not from the raw exports.
@@ -35,7 +36,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     rows = contract_rows(load_contract(spark, root))
     declared = [r["field_name"] for r in rows]
     feats = [r["field_name"] for r in rows if r["is_feature"]]
-    table = FT.feature_table(activity_features(spark, root), declared, feats)
+    table = FT.feature_table(activity_features(spark, root, as_of), declared, feats)
     return parquet_store(table, stage_path(spark, root, "feature_table"))
 
 

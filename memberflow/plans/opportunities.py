@@ -11,7 +11,7 @@ from memberflow.functions.rules import interval_position as position_expr
 from memberflow.operators import funnel as FN
 from memberflow.operators.attribution import term_funnel_features as build_funnel_features
 from memberflow.operators.intervals import interval_pairs, keyed_pairs, with_keys_present
-from memberflow.plans.deals import stored_terms as load_terms
+from memberflow.plans.deals import AS_OF, stored_terms as load_terms
 from memberflow.session import stage_path
 from memberflow.sources.files import parquet_store
 from memberflow.sources.exports import (
@@ -166,15 +166,15 @@ def stored_counts(spark: SparkSession, root: str,
                          stage_path(spark, root, "opportunity_category_counts"))
 
 
-def term_funnel_features(spark: SparkSession, root: str) -> DataFrame:
+def term_funnel_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Opportunity counts and length features attributed to each term by date range."""
     sources = lead_source_vocabulary(spark, root)
-    return build_funnel_features(load_terms(spark, root), stored_counts(spark, root, sources),
+    return build_funnel_features(load_terms(spark, root, as_of), stored_counts(spark, root, sources),
                                  measure_fields(spark, root, sources))
 
 
-def stored_funnel_features(spark: SparkSession, root: str) -> DataFrame:
-    return parquet_store(term_funnel_features(spark, root),
+def stored_funnel_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return parquet_store(term_funnel_features(spark, root, as_of),
                          stage_path(spark, root, "term_funnel_features"))
 
 
