@@ -30,12 +30,19 @@ from memberflow.llm.storage import stored
 from memberflow.llm.words import WordBlock, mix, word_blocks
 
 SPAN = 12
-# Positions that each mask reads, of the SPAN positions of a window.
+# Positions that each mask reads, of the SPAN positions of a window. However a fifth of the
+# words of a stretch of 13 to 25 are replaced, some mask reads none of them in some window.
+# Longer stretches hold such a one that agrees as well.
 MASKS = (
-    (0, 1, 2, 3, 5, 6, 8, 11),
-    (0, 1, 3, 4, 5, 8, 9, 11),
-    (0, 2, 4, 5, 6, 7, 10, 11),
-    (0, 3, 6, 7, 8, 9, 10, 11),
+    (0, 1, 2, 5, 7, 10, 11),
+    (0, 3, 4, 7, 8, 9, 11),
+    (0, 2, 3, 4, 5, 6, 10),
+    (1, 5, 6, 7, 8, 9, 11),
+    (0, 1, 2, 4, 6, 7, 11),
+    (0, 2, 3, 6, 9, 10, 11),
+    (1, 3, 4, 7, 9, 10, 11),
+    (0, 1, 2, 7, 8, 9, 10),
+    (4, 6, 7, 8, 9, 10, 11),
 )
 # Words compared on either side of a hit.
 REACH = 64

@@ -1,7 +1,9 @@
 """Decontamination and the trained models, on planted cases. All texts are made up for the tests."""
 
+import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -27,6 +29,24 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(rows) - 40
 
 
+def test_masks_find_every_placement_of_replaced_words():
+    for n in range(13, 26):
+        replaced = np.array([sum(1 << k for k in at) for at in itertools.combinations(range(n), n // 5)])
+        found = np.zeros(len(replaced), dtype=bool)
+        for mask in decontamination.MASKS:
+            for start in range(n - decontamination.SPAN + 1):
+                found |= replaced & sum(1 << start + k for k in mask) == 0
+        assert found.all(), n
+
+
+def test_short_benchmark_items_with_replaced_words(spark):
+    item = prose(random.Random(8), 13)
+    texts = [" ".join("changed" if k in at else w for k, w in enumerate(item)) for at in itertools.combinations(range(13), 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.contaminated(docs, benchmark).filter("matched = 11").count() == len(texts)
+
+
 def test_toxic_words_are_found_through_inserted_signs(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(prose(rng, 30) + ["scoundrel" if i % 4 == 0 else "friend"] + prose(rng, 30)), int(i % 4 == 0)) for i in range(400)]
