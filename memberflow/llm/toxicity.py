@@ -34,6 +34,11 @@ STEP, DECAY = 3, 0.7
 FLOOR = 0.5
 # Letters that a word is cut into pieces of; pieces overlap by half.
 PIECE = 24
+# Letters of the pieces of spelled-out words. One piece starts at each letter for each size,
+# so a word of any length nearly fills a piece, whatever letters stand around it.
+SPELLED = (5, 7, 10, 14, 20)
+# Pieces that are compared at a time.
+MATCHED = 200_000
 _LETTER = np.zeros(256, dtype=np.int32)
 _LETTER[ord("a"):ord("z") + 1] = _LETTER[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 _LETTER[0xC3], _LETTER[0xC4:0xC6] = 27, 28  # lead bytes of accented Latin letters
@@ -105,23 +110,33 @@ class Landmarks:
         return owner[heads], values / np.sqrt(norms[owner[heads]])[:, None]
 
 
-def _pieces(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, start, end) of the words of a block, long ones cut, and of spelled-out words.
+def _pieces(block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, and (text, start, end) in them of the words of a block, long ones cut, and of spelled-out words.
 
-    A spelled-out word is a run of at least three single characters between blanks.
+    Spelled-out words are runs of at least three single characters between blanks. Their
+    letters are put together behind the block's bytes and cut into short overlapping pieces.
     """
     starts, ends = block.starts, block.ends
     text = np.repeat(np.arange(len(block.offsets) - 1), np.diff(block.offsets))
     extra = np.maximum(0, -(-(ends - starts - PIECE) // (PIECE // 2)))
     step = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     long_starts = np.repeat(starts, extra) + step * (PIECE // 2)
-    single = (ends - starts == 1).astype(np.int8)
-    edges = np.diff(np.concatenate([[0], single, [0]]))
-    a, b = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    runs = b - a >= 3
-    a, b = a[runs], b[runs] - 1
-    return (np.concatenate([text, np.repeat(text, extra), text[a]]), np.concatenate([starts, long_starts, starts[a]]),
-            np.concatenate([ends, np.minimum(np.repeat(ends, extra), long_starts + PIECE), ends[b]]))
+    single = ends - starts == 1
+    heads = single.copy()
+    heads[1:] &= ~single[:-1] | (text[1:] != text[:-1])
+    run = np.cumsum(heads) - 1
+    sizes = np.bincount(run[single], minlength=1)
+    letters = np.flatnonzero(single & (_LETTER[block.raw[starts]] > 0))
+    letters = letters[sizes[run[letters]] >= 3]
+    run, at = run[letters], np.arange(len(letters))
+    first, last = np.searchsorted(run, run), np.searchsorted(run, run, side="right")
+    spelled = [(at[kept], np.minimum(at + size, last)[kept])
+               for size in SPELLED for kept in [(at + size <= last) | (at == first)]]
+    a, b = (np.concatenate(x) for x in zip(*spelled, strict=True))
+    n = len(block.raw)
+    return (np.concatenate([block.raw, block.raw[starts[letters]]]),
+            np.concatenate([text, np.repeat(text, extra), text[letters[a]]]), np.concatenate([starts, long_starts, n + a]),
+            np.concatenate([ends, np.minimum(np.repeat(ends, extra), long_starts + PIECE), n + b]))
 
 
 def text_features(texts, landmarks: Landmarks) -> np.ndarray:
@@ -130,15 +145,19 @@ def text_features(texts, landmarks: Landmarks) -> np.ndarray:
     for block in word_blocks(texts):
         if len(block.starts) == 0:
             continue
-        text, starts, ends = _pieces(block)
+        raw, text, starts, ends = _pieces(block)
         _, first, of = np.unique(block.hashes, return_index=True, return_inverse=True)
         n = len(block.hashes)
         once = np.concatenate([first, np.arange(n, len(starts))])
-        piece, values = landmarks.match(block.raw, starts[once], ends[once])
-        near = values.max(axis=1, initial=0) >= FLOOR
-        piece, values = piece[near], values[near]
-        row = np.full(len(once), -1)
-        row[piece] = np.arange(len(piece))
+        row, values, filled = np.full(len(once), -1), [], 0
+        for a in range(0, len(once), MATCHED):
+            some = once[a:a + MATCHED]
+            piece, found = landmarks.match(raw, starts[some], ends[some])
+            near = found.max(axis=1, initial=0) >= FLOOR
+            row[a + piece[near]] = filled + np.arange(near.sum())
+            values.append(found[near])
+            filled += len(values[-1])
+        values = np.concatenate(values)
         row = np.concatenate([row[:len(first)][of], row[len(first):]])
         hit = row >= 0
         np.maximum.at(out, block.first + text[hit], np.where(values[row[hit]] >= FLOOR, values[row[hit]], 0))

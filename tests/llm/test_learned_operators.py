@@ -56,6 +56,17 @@ def test_toxic_words_are_found_through_inserted_signs(spark):
     assert bad.min() > toxicity.THRESHOLD > good.max()
 
 
+def test_toxic_words_are_found_anywhere_in_spelled_out_sentences():
+    marks = toxicity.Landmarks.of(["idiot", "scoundrel"])
+    texts = ["y o u a r e a n i d i o t", " ".join("thesearemanyletterswithoutanyharmyouidiotandmore"),
+             " ".join("thesearemanyletterswithoutanyharmyouscoundrelandmore"), "s * c * o * u * n * d * r * e * l",
+             " ".join("thesearemanyletterswithoutanyharm"), "i d", "i o t"]
+    found = toxicity.text_features(pa.array(texts), marks)
+    assert found[:2, 0].min() > 0.95 and found[2:4, 1].min() > 0.9 and found[4:6].max() == 0
+    long = toxicity.text_features(pa.array([" ".join("abc" * 200_000 + "idiot"), "i d", "i o t"]), marks)
+    assert long[0, 0] > 0.95 and long[1].max() == 0
+
+
 def test_secrets_are_told_from_serial_numbers(spark):
     rng = random.Random(7)
     docs = spark.createDataFrame([(i, "s", f'use key = "{rng.getrandbits(160):040x}" now' if i % 2 else
