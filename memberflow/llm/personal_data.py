@@ -4,7 +4,8 @@ Addresses, cards and phone numbers of known form are found by pattern. They are
 seeds of a search for identifiers of unknown form: the word before a seed is a lexical
 pattern, and a pattern is trusted as far as the tokens that follow it are known. Patterns
 and tokens form a graph, on which Spark passes scores to and fro for a few rounds. Tokens
-that only trusted patterns explain are reported with the pattern's kind.
+that only trusted patterns explain are reported with the pattern's kind. The graph has all
+tokens after a pattern, so ordinary words count against it.
 
 All steps are column functions and SQL aggregates, so they run inside the JVM.
 
@@ -29,7 +30,8 @@ PATTERNS = {
 }
 # What a text must contain to be searched at all.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Texts are cut into stretches of so many words, so that positions are counted within a few words.
+STRETCH = r"(?:\S++\s*+){1,64}+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 ROUNDS = 3
@@ -87,19 +89,60 @@ def known_forms(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def _with_tokens(found: DataFrame) -> DataFrame:
-    """Add ``tokens``: each token with a digit, the word before it, and the known kind it is part of."""
-    found = located(found, "tokens", TOKEN, "")
+def _kind_of(place: Column) -> Column:
+    """The known form that overlaps a place with a start and an end, or null."""
+    return F.coalesce(*(F.when(F.exists(kind, lambda x: (x["start"] < place["end"]) & (x["end"] > place["start"])), F.lit(kind))
+                        for kind in PATTERNS))
 
-    def kind_of(token: Column) -> Column:
-        inside = [F.when(F.exists(kind, lambda x: (x["start"] < token["end"]) & (x["end"] > token["start"])), kind)
-                  for kind in PATTERNS]
-        return F.coalesce(*inside)
 
-    return found.withColumn("tokens", F.transform("tokens", lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), F.lower(x["found"]).alias("token"),
-        F.lower(F.regexp_extract(F.right(x["before"], F.lit(60)), r"(\S+)\s*$", 1)).alias("pattern"),
-        kind_of(x).alias("kind"))))
+def _stretches(texts: DataFrame) -> DataFrame:
+    """A row per stretch of each text: ``s`` has its start, end, text, and the word before it."""
+    rows = located(texts, "stretches", STRETCH, "")
+    return rows.withColumn("s", F.explode(F.transform("stretches", lambda x, i: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("found"),
+        F.regexp_extract(F.get("stretches", i - 1)["found"], r"(?<!\S)(\S++)\s*+$", 1).alias("last"))))).drop("stretches", "text")
+
+
+def _words(stretches: DataFrame) -> DataFrame:
+    """A row per word: its number in the stretch, ``token``, and the word before it as ``pattern``."""
+    words = F.split(F.regexp_replace(F.lower("s.found"), r"\s++$", ""), r"\s+")
+    rows = stretches.withColumn("_words", F.concat(F.array(F.coalesce(F.lower("s.last"), F.lit(""))), words))
+    return rows.select(*stretches.columns, F.inline(F.transform(
+        F.slice("_words", 2, F.size("_words")), lambda word, i: F.struct(
+            i.alias("at"), word.alias("token"), F.get("_words", i).alias("pattern")))))
+
+
+def _place(words: DataFrame) -> DataFrame:
+    """``words`` with the start and end of each in its text, as ``place``."""
+    before = F.array_join(F.slice(F.regexp_extract_all("s.found", F.lit(r"\S++\s*+"), F.lit(0)), F.lit(1), F.col("at")), "")
+    word = F.regexp_extract(F.substring(F.col("s.found"), F.length(before) + 1, F.length("s.found")), r"^\S++", 0)
+    start = F.col("s.start") + F.length(before)
+    return words.withColumn("place", F.struct(start.alias("start"), (start + F.length(word)).alias("end")))
+
+
+def pattern_graph(words: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(pattern, token, kind) of all tokens after the words that precede a seed.
+
+    ``seeds`` has such rows for known forms. Words before enough of the tokens that trusted
+    patterns explain join the graph with all their tokens too, for a few rounds.
+    """
+    def followers(patterns: DataFrame) -> DataFrame:
+        return words.join(patterns, "pattern").select("pattern", "token", F.lit(None).cast("string").alias("kind")).distinct()
+
+    patterns = stored(seeds.filter("pattern <> ''").select("pattern").distinct(), "patterns")
+    edges = stored(followers(patterns).union(seeds.select("pattern", "token", "kind")), "pattern-edges")
+    for _ in range(ROUNDS - 1):
+        explained = stored(edges.join(trusted_patterns(edges).select("pattern"), "pattern").select("token").distinct()
+                           .join(seeds.select("token"), "token", "left_anti"), "explained-tokens")
+        if explained.isEmpty():
+            break
+        more = stored(words.join(explained, "token").filter("pattern <> ''").select("pattern", "token").distinct()
+                      .groupBy("pattern").count().filter(F.col("count") >= MIN_SEEDS).select("pattern")
+                      .join(patterns, "pattern", "left_anti"), "patterns")
+        if more.isEmpty():
+            break
+        patterns, edges = patterns.union(more), edges.union(stored(followers(more), "pattern-edges"))
+    return edges
 
 
 def trusted_patterns(edges: DataFrame) -> DataFrame:
@@ -131,18 +174,25 @@ def personal_data(docs: DataFrame) -> DataFrame:
     the order of ``PATTERNS``, then by start. Positions count characters; the end is exclusive.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(_with_tokens(known_forms(texts)).withColumn("digest", F.xxhash64("text")).drop("text"), "personal-data")
-    rows = found.select("doc_id", "digest", F.explode("tokens").alias("t")).select("doc_id", "digest", "t.*")
-    trusted = trusted_patterns(rows.select("pattern", "token", "kind").distinct())
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    forms = known_forms(texts)
+    known = F.greatest(*(F.size(kind) for kind in PATTERNS)) > 0
+    found = stored(forms.withColumn("text", F.when(known, F.col("text"))), "personal-data")
+    near = _stretches(found.filter("text is not null")).filter(_kind_of(F.col("s")).isNotNull())
+    seeds = stored(_place(_words(near)).select("pattern", "token", _kind_of(F.col("place")).alias("kind"))
+                   .filter("kind is not null").distinct(), "personal-data-seeds")
+    words = _words(_stretches(texts))
+    trusted = trusted_patterns(pattern_graph(words.select("pattern", "token"), seeds))
     order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int")
-    added = (rows.filter("kind is null").drop("kind").join(trusted, "pattern")
-               .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-             .agg(F.collect_set(F.struct(order.alias("rank"), "start", "end", "kind")).alias("discovered")))
+    added = (_place(words.join(trusted, "pattern")).groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+             .agg(F.collect_set(F.struct(order.alias("rank"), "place.start", "place.end", "kind")).alias("discovered")))
     spans = [F.transform(kind, lambda x: F.struct(
         F.lit(i + 1).alias("rank"), x["start"].alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind")))
         for i, kind in enumerate(PATTERNS)]
     on = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-    everything = F.concat(*spans, F.coalesce("discovered", F.array().cast(added.schema["discovered"].dataType)))
+    discovered = F.filter(F.coalesce("discovered", F.array().cast(added.schema["discovered"].dataType)),
+                          lambda x: _kind_of(x).isNull())
+    everything = F.concat(*spans, discovered)
     return found.join(added, on, "left").select(
         "doc_id", "digest", *PATTERNS, F.array_sort(everything).alias("all_spans"))
 

@@ -114,6 +114,17 @@ def test_trusted_words_discover_unknown_identifiers(spark):
     assert personal_data.redact(docs_of(spark, known)).first().text == "write mailto: [EMAIL] today"
 
 
+def test_identifiers_without_digits_are_discovered(spark):
+    names = ["anna", "bert", "carl", "dora", "emil", "fred", "gina", "hans", "ida"]
+    known = [f"write mailto: {x}@example.com or ask {x}{i}@example.com" for i, x in enumerate(names)]
+    asked = [f"ask {x} today" for x in names]
+    texts = [*known, *asked, " so" * 200 + "  mailto:\n anna(at)example now", "ask joe7(at)b"]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(docs_of(spark, texts)).collect()}
+    start = texts[18].index("anna")
+    assert got[18] == f"email:{start}:{start + len('anna(at)example')}"
+    assert got[19] == "" and all(got[i] == "" for i in range(9, 18))  # half of what follows "ask" is no address
+
+
 def test_encoding_equals_the_vocabulary_s_own_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
