@@ -38,6 +38,8 @@ ROUNDS = 3
 # Different known tokens that a lexical pattern needs, and the share that must be known.
 MIN_SEEDS = 5
 MIN_TRUST = 0.8
+# One text in so many is read first, to rule out words that unknown tokens follow too often.
+SAMPLED = 16
 
 
 def _digits(found: Column) -> Column:
@@ -120,50 +122,61 @@ def _place(words: DataFrame) -> DataFrame:
     return words.withColumn("place", F.struct(start.alias("start"), (start + F.length(word)).alias("end")))
 
 
-def pattern_graph(words: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(pattern, token, kind) of all tokens after the words that precede a seed.
+def _pairs(texts: DataFrame) -> DataFrame:
+    """A row (pattern, token) for each word of the texts that follows another."""
+    words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    return words.select(F.inline(F.transform("words", lambda word, i: F.struct(
+        F.coalesce(F.get("words", i - 1), F.lit("")).alias("pattern"), word.alias("token"))))).filter("pattern <> '' AND token <> ''")
 
-    ``seeds`` has such rows for known forms. Words before enough of the tokens that trusted
-    patterns explain join the graph with all their tokens too, for a few rounds.
+
+def pattern_graph(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(pattern, token) of all different tokens after each word that may become trusted.
+
+    These words precede enough ``seeds``, or tokens that trusted patterns explain. Most
+    others, like "the", are ruled out early: already in a sample of the texts, more
+    unknown tokens follow them than a trusted pattern may have in all.
     """
-    def followers(patterns: DataFrame) -> DataFrame:
-        return words.join(patterns, "pattern").select("pattern", "token", F.lit(None).cast("string").alias("kind")).distinct()
+    pairs, sample = _pairs(texts), _pairs(texts.filter(F.pmod("digest", F.lit(SAMPLED)) == 0))
+
+    def promising(known: DataFrame) -> DataFrame:
+        counts = stored(known.groupBy("pattern").agg(F.countDistinct("token").alias("known"))
+                        .filter(F.col("known") >= MIN_SEEDS), "pattern-counts")
+        seen = sample.join(counts.select("pattern"), "pattern").groupBy("pattern").agg(F.countDistinct("token").alias("seen"))
+        return counts.join(seen, "pattern", "left").filter(
+            F.col("known") >= MIN_TRUST * F.coalesce("seen", F.lit(0))).select("pattern")
 
-    patterns = stored(seeds.filter("pattern <> ''").select("pattern").distinct(), "patterns")
-    edges = stored(followers(patterns).union(seeds.select("pattern", "token", "kind")), "pattern-edges")
+    patterns = stored(promising(seeds), "patterns")
+    edges = stored(pairs.join(patterns, "pattern").distinct(), "pattern-edges")
     for _ in range(ROUNDS - 1):
-        explained = stored(edges.join(trusted_patterns(edges).select("pattern"), "pattern").select("token").distinct()
+        explained = stored(edges.join(trusted_patterns(edges, seeds), "pattern").select("token").distinct()
                            .join(seeds.select("token"), "token", "left_anti"), "explained-tokens")
         if explained.isEmpty():
             break
-        more = stored(words.join(explained, "token").filter("pattern <> ''").select("pattern", "token").distinct()
-                      .groupBy("pattern").count().filter(F.col("count") >= MIN_SEEDS).select("pattern")
-                      .join(patterns, "pattern", "left_anti"), "patterns")
+        known = pairs.join(explained, "token").select("pattern", "token").distinct().union(seeds.select("pattern", "token"))
+        more = stored(promising(known).join(patterns, "pattern", "left_anti"), "patterns")
         if more.isEmpty():
             break
-        patterns, edges = patterns.union(more), edges.union(stored(followers(more), "pattern-edges"))
+        patterns, edges = patterns.union(more), edges.union(stored(pairs.join(more, "pattern").distinct(), "pattern-edges"))
     return edges
 
 
-def trusted_patterns(edges: DataFrame) -> DataFrame:
+def trusted_patterns(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(pattern, kind) of the lexical patterns whose tokens are known or explained.
 
-    ``edges`` has a row (pattern, token, kind) for each different token after a pattern;
-    ``kind`` is null for tokens of unknown form.
+    ``edges`` has a row (pattern, token) for each different token after a pattern, and
+    ``seeds`` the kind of each token of known form.
     """
-    edges = edges.filter("pattern <> ''")
-    sizes = edges.groupBy("pattern").agg(F.countDistinct("token").alias("tokens"))
-    scores = edges.filter("kind is not null").select("token", "kind", F.lit(1.0).alias("score")).distinct()
-    links = edges.select("pattern", "token").distinct()
-    seeds, trusted = scores, None
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("tokens"))
+    known = scores = seeds.select("token", "kind", F.lit(1.0).alias("score")).distinct()
+    trusted = None
     for _ in range(ROUNDS):
-        trusted = stored(links.join(scores, "token").groupBy("pattern", "kind")
+        trusted = stored(edges.join(scores, "token").groupBy("pattern", "kind")
                          .agg(F.sum("score").alias("known"), F.count("*").alias("seeds")).join(sizes, "pattern")
                          .withColumn("trust", F.col("known") / F.col("tokens"))
                          .filter((F.col("seeds") >= MIN_SEEDS) & (F.col("trust") >= MIN_TRUST))
                          .select("pattern", "kind", "trust"), "trusted-patterns")
-        explained = links.join(trusted, "pattern").groupBy("token", "kind").agg(F.max("trust").alias("score"))
-        scores = seeds.union(explained).groupBy("token", "kind").agg(F.max("score").alias("score"))
+        explained = edges.join(trusted, "pattern").groupBy("token", "kind").agg(F.max("trust").alias("score"))
+        scores = known.union(explained).groupBy("token", "kind").agg(F.max("score").alias("score"))
     return trusted.groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
 
 
@@ -180,11 +193,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = stored(forms.withColumn("text", F.when(known, F.col("text"))), "personal-data")
     near = _stretches(found.filter("text is not null")).filter(_kind_of(F.col("s")).isNotNull())
     seeds = stored(_place(_words(near)).select("pattern", "token", _kind_of(F.col("place")).alias("kind"))
-                   .filter("kind is not null").distinct(), "personal-data-seeds")
-    words = _words(_stretches(texts))
-    trusted = trusted_patterns(pattern_graph(words.select("pattern", "token"), seeds))
+                   .filter("kind is not null AND pattern <> ''").distinct(), "personal-data-seeds")
+    trusted = stored(trusted_patterns(pattern_graph(texts, seeds), seeds), "trusted-patterns")
     order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int")
-    added = (_place(words.join(trusted, "pattern")).groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    added = (_place(_words(_stretches(texts)).join(trusted, "pattern")).groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
              .agg(F.collect_set(F.struct(order.alias("rank"), "place.start", "place.end", "kind")).alias("discovered")))
     spans = [F.transform(kind, lambda x: F.struct(
         F.lit(i + 1).alias("rank"), x["start"].alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind")))
