@@ -39,10 +39,11 @@ def canonical(text: Column) -> Column:
     return out
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """name and text of the licences that come with the library."""
+def known_licences(spark: SparkSession, more: DataFrame | None = None) -> DataFrame:
+    """name and text of the licences that come with the library, and of those in ``more``."""
     files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    return spark.createDataFrame([(f.stem, f.read_text(encoding="utf-8")) for f in files], "name string, text string")
+    known = spark.createDataFrame([(f.stem, f.read_text(encoding="utf-8")) for f in files], "name string, text string")
+    return known if more is None else known.union(more.select("name", "text"))
 
 
 def licence_matches(docs: DataFrame, licences: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
-def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The known licence that each document is, if any."""
-    return licences.licence_matches(documents(spark, folder), licences.known_licences(spark))
+def licence_matches(spark: SparkSession, folder: str, more: DataFrame | None = None) -> DataFrame:
+    """The known licence that each document is, if any; ``more`` has name and text of further licences."""
+    return licences.licence_matches(documents(spark, folder), licences.known_licences(spark, more))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,3 +165,12 @@ def test_licences_in_other_layouts(spark):
     varied = "  " + text.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "1999 Jo").replace("SUBLICENSE", "sub-licence").replace(" ", "\n ", 1)
     got = {r.doc_id: r.licence for r in licences.licence_matches(docs_of(spark, [text, varied, text + " more", "", None]), known).collect()}
     assert got == {0: "MIT", 1: "MIT", 2: None, 3: None, 4: None}
+
+
+def test_whole_texts_of_common_licences(spark):
+    own = spark.createDataFrame([("House", "You may read this.")], "name string, text string")
+    known = licences.known_licences(spark, own)
+    texts = {r.name: r.text for r in known.collect()}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "House"]
+    got = {r.doc_id: r.licence for r in licences.licence_matches(docs_of(spark, [texts[n].upper() for n in names]), known).collect()}
+    assert got == dict(enumerate(names))
