@@ -13,7 +13,7 @@ without a host count as one host; repeated rows are judged alike and count as on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.storage import stored
@@ -51,13 +51,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", repeated.cast("long")).drop("_words", "_lines", "_hashes", "_runs", "_repeated")
 
 
+def _bare(line: Column) -> Column:
+    """A line in lower case, without blanks and punctuation around it."""
+    return F.btrim(F.lower(line), F.lit(BLANKS + ".,;:!?*#-_|\"'()[]"))
+
+
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """The lines of each document: host, doc_id, digest of the text, line hash, words in it.
 
     Lines count as equal if they differ in case, or in blanks and punctuation around them.
     """
-    around = F.lit(BLANKS + ".,;:!?*#-_|\"'()[]")
-    lines = F.filter(F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, around)), lambda x: x != "")
+    lines = F.filter(F.transform(F.split("text", "\n"), _bare), lambda x: x != "")
     hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
     return (docs.select(F.coalesce(host, F.lit("")).alias("host"), "doc_id", F.xxhash64("text").alias("digest"),
                         F.posexplode(hashed).alias("at", "found"))
@@ -65,12 +69,27 @@ def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
             .groupBy("host", "line", "doc_id", "digest").agg(F.sum("words").alias("words")))
 
 
-def repeated_line_words(docs: DataFrame, host: str = "source", limit: int = LIMIT) -> DataFrame:
-    """doc_id, digest of the text, and its words in lines that over ``limit`` documents share."""
+def repeated_lines(docs: DataFrame, host: str = "source", limit: int = LIMIT) -> DataFrame:
+    """The lines of each document that over ``limit`` documents of its host share.
+
+    Columns: host, doc_id, digest of the text, repeated (hashes of these lines) and
+    boilerplate_words (the words in them).
+    """
     lines = stored(host_lines(docs, host), "host-lines")
     common = lines.groupBy("host", "line").count().filter(F.col("count") > limit).select("host", "line")
-    return (lines.join(common, ["host", "line"]).groupBy("doc_id", "digest")
-            .agg(F.sum("words").alias("boilerplate_words")))
+    return (lines.join(common, ["host", "line"]).groupBy("host", "doc_id", "digest")
+            .agg(F.collect_set("line").alias("repeated"), F.sum("words").alias("boilerplate_words")))
+
+
+def without_repeated_lines(docs: DataFrame, host: str = "source", limit: int = LIMIT) -> DataFrame:
+    """``docs`` with texts that lack the lines that over ``limit`` documents of a host share."""
+    found = repeated_lines(docs, host, limit).select(
+        F.col("host").alias("_host"), F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeated").alias("_repeated"))
+    on = (F.coalesce(docs[host], F.lit("")) == F.col("_host")) & docs.doc_id.eqNullSafe(F.col("_id")) & (
+        F.xxhash64(docs.text) == F.col("_digest"))
+    own = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_repeated", F.xxhash64(_bare(x))))
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(own, "\n"))
+    return docs.join(found, on, "left").withColumn("text", text).select(docs.columns)
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", limit: int = LIMIT) -> DataFrame:
@@ -80,7 +99,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", limit: int = LIMIT)
     neither that nor depleted, which is to lose over half of the words as boilerplate.
     """
     measured = text_measures(docs.select("doc_id", "text")).withColumn("digest", F.xxhash64("text")).drop("text")
-    lost = repeated_line_words(docs, host, limit)
+    lost = repeated_lines(docs, host, limit).groupBy("doc_id", "digest").agg(F.sum("boilerplate_words").alias("boilerplate_words"))
     on = measured.doc_id.eqNullSafe(lost.doc_id) & (measured.digest == lost.digest)
     judged = measured.join(lost, on, "left").select(
         measured["*"], F.coalesce("boilerplate_words", F.lit(0)).cast("long").alias("boilerplate_words")).drop("digest")

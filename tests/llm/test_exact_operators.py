@@ -83,6 +83,13 @@ def test_depleted_documents_are_rejected(spark):
     assert got == {i: i % 2 == 1 for i in range(10)}  # 60 words go; 50 or 90 stay
 
 
+def test_repeated_lines_are_removed(spark):
+    texts = [f"Menu | Home\nown line {i}\n\n* MENU | home *\nlast {i}" for i in range(10)]
+    docs = docs_of(spark, [*texts, None]).drop("source").selectExpr("*", "if(doc_id = 9, 'other', 'h') AS source")
+    got = {r.doc_id: r.text for r in line_quality.without_repeated_lines(docs, limit=8).collect()}
+    assert got == {**{i: f"own line {i}\n\nlast {i}" for i in range(9)}, 9: texts[9], 10: None}
+
+
 def test_personal_data(spark):
     rng = random.Random(3)
     parts = ["0", "1", "2", "9", ".", "-", " ", "@", "a", "+", "(", "é", "_", "4111111111111111"]
