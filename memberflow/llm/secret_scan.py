@@ -1,6 +1,7 @@
-"""Secrets in texts: long tokens with digits, judged by a random forest.
+"""Secrets in texts: long tokens with digits and assigned values, judged by a random forest.
 
-A pattern finds candidates: keys and passwords, but also serial numbers, digests and names.
+Patterns find candidates: keys and passwords, but also serial numbers, digests and names.
+Whatever is assigned to a name for a secret is one, of any length and characters.
 A random forest trained on labelled findings tells them apart by length, by how often
 letters, digits and case change, by the share that consists of dictionary words, by where
 the text comes from and by the words around the candidate.
@@ -22,6 +23,9 @@ from memberflow.llm.personal_data import located
 from memberflow.llm.storage import stored
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# A name for a secret and the sign that assigns a value to it, and that with the value.
+NAMED = r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?)[\w-]{0,40}+["'`]?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+ASSIGNED = NAMED + r"""(?:"(?:[^"\\\n]|\\.)++"|'(?:[^'\\\n]|\\.)++'|`[^`\n]++`|[^\s"'`]\S*+)"""
 # Words that placeholders and names are made of.
 DICTIONARY = ("access", "account", "api", "client", "config", "data", "default", "demo", "dummy", "example", "file",
               "image", "index", "key", "name", "null", "page", "password", "placeholder", "private", "public",
@@ -32,11 +36,22 @@ PATH_BUCKETS, WORD_BUCKETS = 16, 64
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """doc_id, start, end, token, path, before and after of each candidate."""
-    found = located(docs.select("doc_id", F.col(path).alias("path"), F.coalesce("text", F.lit("")).alias("text")),
-                    "found", CANDIDATE, "")
-    rows = found.select("doc_id", "path", "text", F.explode("found").alias("x"))
+    texts = docs.select("doc_id", F.col(path).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
+    found = located(located(texts, "found", CANDIDATE, ""), "assigned", ASSIGNED, "")
+
+    def value(x: Column) -> Column:
+        name = F.regexp_extract(x["found"], f"^{NAMED}[\"'`]?", 0)
+        quoted = name.rlike("[\"'`]$").cast("int")
+        token = F.substring(x["found"], F.length(name) + 1, F.length(x["found"]) - F.length(name) - quoted)
+        start = x["start"] + F.length(name)
+        return F.struct(start.alias("start"), (start + F.length(token)).alias("end"), token.alias("found"))
+
+    plain = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("found")))
+    both = F.array_distinct(F.concat(plain, F.transform("assigned", value)))
+    rows = found.select("doc_id", "path", "text", F.explode(both).alias("x"))
+    first = F.greatest(F.col("x.start") - 40, F.lit(0))
     return rows.select("doc_id", "x.start", "x.end", F.col("x.found").alias("token"), "path",
-                       F.right("x.before", F.lit(40)).alias("before"),
+                       F.substring(F.col("text"), first + 1, F.col("x.start") - first).alias("before"),
                        F.substring(F.col("text"), F.col("x.end") + 1, F.lit(40)).alias("after"))
 
 

@@ -75,3 +75,13 @@ def test_secrets_are_told_from_serial_numbers(spark):
     found = secret_scan.candidates(docs).withColumn("label", (F.col("doc_id") % 2).cast("int"))
     judged = secret_scan.judge(found, secret_scan.train(found.filter("doc_id < 200")))
     assert judged.filter("doc_id >= 200 AND is_secret <> (doc_id % 2 = 1)").count() == 0 and judged.count() == 300
+
+
+def test_assigned_values_are_candidates_whatever_their_form(spark):
+    # Made-up credentials.
+    texts = ['password = "hunter2"', "DB_PASSWORD='correct horse battery staple'", '{"secret": "a\\"b"}', "pwd: x!", "no words here",
+             'key = "0123456789abcdef0123"']
+    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = sorted((r.doc_id, r.token, texts[r.doc_id][r.start:r.end]) for r in secret_scan.candidates(docs).collect())
+    tokens = [(0, "hunter2"), (1, "correct horse battery staple"), (2, 'a\\"b'), (3, "x!"), (5, "0123456789abcdef0123")]
+    assert got == [(i, t, t) for i, t in tokens]
