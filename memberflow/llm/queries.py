@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.llm import (byte_pairs, decontamination, jaccard_join, licences, line_quality, personal_data,
-                            toxicity)
+                            simhash, toxicity, vector_codes, whitening)
 from memberflow.llm.storage import documents
 
 
@@ -26,6 +26,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicates(documents(spark, folder))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of near copies that it belongs to."""
+    return simhash.fingerprint_groups(documents(spark, folder))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncorrelated components of the embeddings."""
+    return whitening.whitened_components(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One byte for each part of the embeddings, with the error that it leaves."""
+    return vector_codes.compressed_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, by a model trained on a part of the labels."""
     return toxicity.toxicity_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
