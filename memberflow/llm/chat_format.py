@@ -65,7 +65,9 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
         Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "node")))
     path = ranked.filter(F.col("rank") <= top).select("tree", F.col("node").alias("leaf"), "rank", "node")
     for jump in reversed(jumps):  # every distance is a sum of different jumps
-        path = path.union(path.join(jump, ["tree", "node"]).select("tree", "leaf", "rank", F.col("up").alias("node")))
+        # Stored, since the plan would double with each round.
+        path = stored(path.union(path.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", "rank", F.col("up").alias("node"))), "branches")
     return path.join(state.select("tree", "node", "depth"), ["tree", "node"]).select("tree", "leaf", "rank", "node", "depth")
 
 
