@@ -9,7 +9,7 @@ from memberflow.operators import activity as A
 from memberflow.operators.attribution import TERM_KEY, activity_rollup, with_activity
 from memberflow.operators.intervals import interval_pairs
 from memberflow.plans.deals import AS_OF
-from memberflow.plans.opportunities import stored_funnel_features, term_funnel_features
+from memberflow.plans.opportunities import stored_funnel_features
 from memberflow.session import stage_path
 from memberflow.sources.exports import read_activity, read_activity_files, table_path
 from memberflow.sources.files import parquet_store
@@ -62,14 +62,14 @@ def activity_pairs(features: DataFrame, activity: DataFrame) -> DataFrame:
     return pairs.select(*TERM_KEY, "attorney_id", "matched_at", "export_file", *P.ACTIVITY_METRICS)
 
 
-def term_activity_interval_join(spark: SparkSession, root: str) -> DataFrame:
+def term_activity_interval_join(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Terms paired with the activity rows of their account inside their range."""
-    return activity_pairs(term_funnel_features(spark, root), stored_cleaned(spark, root))
+    return activity_pairs(stored_funnel_features(spark, root, as_of), stored_cleaned(spark, root))
 
 
-def term_activity_rollup(spark: SparkSession, root: str) -> DataFrame:
+def term_activity_rollup(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """In-range activity per term: means of average metrics, sums of the rest."""
-    return activity_rollup(term_activity_interval_join(spark, root), P.ACTIVITY_METRICS)
+    return activity_rollup(term_activity_interval_join(spark, root, as_of), P.ACTIVITY_METRICS)
 
 
 def activity_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -78,9 +78,9 @@ def activity_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return with_activity(features, rollup, P.ACTIVITY_METRICS)
 
 
-def term_activity_features(spark: SparkSession, root: str) -> DataFrame:
+def term_activity_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Funnel feature table plus the activity metrics of each term, zero when none."""
-    return activity_features(spark, root)
+    return activity_features(spark, root, as_of)
 
 
 def activity_metric_quality(spark: SparkSession, root: str) -> DataFrame:

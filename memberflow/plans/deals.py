@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from memberflow import presets as P
 from memberflow.operators import deals as D
-from memberflow.session import stage_path
+from memberflow.session import published_path, stage_path, temporary_tables
 from memberflow.sources.exports import read_deals, table_path
-from memberflow.sources.files import parquet_store
+from memberflow.sources.files import parquet_store, publish
 
 # Exports run to this day; terms are labelled as of its start.
 AS_OF = dt.datetime(2024, 6, 30)
@@ -99,20 +99,22 @@ def deal_successors(spark: SparkSession, root: str) -> DataFrame:
         "deal_id", "seq", "account_id", "start_date", "next_start", "next_type", "has_successor")
 
 
-def membership_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled membership terms as of the export end, also written as a Parquet table."""
-    return stored_terms(spark, root).select(*D.TERM_COLUMNS)
+def membership_terms(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Labelled membership terms as of an instant, published as a Parquet table."""
+    with temporary_tables(spark):
+        return publish(terms(spark, root, as_of).select(*D.TERM_COLUMNS),
+                       published_path(spark, root, "membership_terms", "terms"))
 
 
-def term_status_summary(spark: SparkSession, root: str) -> DataFrame:
+def term_status_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Number of terms per status."""
-    return terms(spark, root).groupBy("status").agg(F.count(F.lit(1)).alias("terms"))
+    return terms(spark, root, as_of).groupBy("status").agg(F.count(F.lit(1)).alias("terms"))
 
 
-def deal_cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+def deal_cleaning_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Deal rows surviving each cleaning checkpoint."""
     deals = load_deals(spark, root)
-    return D.cleaning_funnel(deals, D.membership_terms(deals, AS_OF))
+    return D.cleaning_funnel(deals, D.membership_terms(deals, as_of))
 
 
 def practice_area_count(spark: SparkSession, root: str) -> DataFrame:
@@ -121,15 +123,15 @@ def practice_area_count(spark: SparkSession, root: str) -> DataFrame:
     return df.select("deal_id", "practice_area_count", "practice_area_type")
 
 
-def length_bin_labels(spark: SparkSession, root: str) -> DataFrame:
+def length_bin_labels(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Term lengths labelled by the fixed month edges."""
-    return D.with_fixed_length_bin(terms(spark, root)).select(
+    return D.with_fixed_length_bin(terms(spark, root, as_of)).select(
         "deal_id", "seq", "months", "fixed_length_bin")
 
 
-def account_retention_history(spark: SparkSession, root: str) -> DataFrame:
+def account_retention_history(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Per account: terms, renewals, churns, first start, last end and latest status."""
-    t = terms(spark, root)
+    t = terms(spark, root, as_of)
     latest = F.max_by(F.col("status"), F.struct(F.col("start_date"), F.col("deal_id"), F.col("seq")))
     return t.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("terms"),
@@ -140,25 +142,25 @@ def account_retention_history(spark: SparkSession, root: str) -> DataFrame:
         latest.alias("latest_status"))
 
 
-def duplicate_term_check(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_term_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Terms repeating account, start and end."""
-    t = terms(spark, root)
+    t = terms(spark, root, as_of)
     return (t.groupBy("account_id", "start_date", "end_date")
             .agg(F.count(F.lit(1)).alias("term_count"),
                  F.countDistinct("deal_id").alias("distinct_deals"))
             .where(F.col("term_count") > 1))
 
 
-def renewal_rate_by_length_bin(spark: SparkSession, root: str) -> DataFrame:
+def renewal_rate_by_length_bin(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Renewal rate of decided terms per length bin."""
-    t = terms(spark, root).where(F.col("status").isin(P.RENEWAL, P.CHURNED))
+    t = terms(spark, root, as_of).where(F.col("status").isin(P.RENEWAL, P.CHURNED))
     return (t.groupBy("length_bin")
             .agg(F.count(F.lit(1)).alias("terms"),
                  F.count_if(F.col("status") == P.RENEWAL).alias("renewed"))
             .withColumn("renewal_rate", F.col("renewed") / F.col("terms")))
 
 
-def cohort_renewal_curve(spark: SparkSession, root: str) -> DataFrame:
+def cohort_renewal_curve(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Retention by cohort: per first-term start year, the share of accounts that
     reached their 1st, 2nd, 3rd ... term.
 
@@ -166,7 +168,7 @@ def cohort_renewal_curve(spark: SparkSession, root: str) -> DataFrame:
     then to a histogram per cohort before the curve is expanded, so even an
     account with a huge number of terms costs one row.
     """
-    per_account = terms(spark, root).groupBy("account_id").agg(
+    per_account = terms(spark, root, as_of).groupBy("account_id").agg(
         F.year(F.min("start_date")).alias("cohort_year"), F.count(F.lit(1)).alias("n_terms"))
     histogram = per_account.groupBy("cohort_year", "n_terms").agg(F.count(F.lit(1)).alias("accounts"))
     curve = (histogram.withColumn("term_number", F.explode(F.sequence(F.lit(1), F.col("n_terms").cast("int"))))

@@ -178,18 +178,18 @@ def stored_funnel_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
                          stage_path(spark, root, "term_funnel_features"))
 
 
-def interval_position(spark: SparkSession, root: str) -> DataFrame:
+def interval_position(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Position of each closed opportunity's creation against each term of its account."""
-    t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
+    t = load_terms(spark, root, as_of).select("deal_id", "seq", "account_id", "start_date", "end_date")
     o = closed(spark, root).select("opportunity_id", "account_id", "created_at")
     pairs = keyed_pairs(t.where(F.col("account_id").isNotNull()), o, "account_id")
     return pairs.select("deal_id", "seq", "opportunity_id",
                         position_expr("created_at", "start_date", "end_date").alias("position"))
 
 
-def term_opportunity_interval_join(spark: SparkSession, root: str) -> DataFrame:
+def term_opportunity_interval_join(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Left interval join of terms to the opportunity counts of their account."""
-    t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
+    t = load_terms(spark, root, as_of).select("deal_id", "seq", "account_id", "start_date", "end_date")
     c = stored_counts(spark, root).select("account_id", "created_at", "oppty_count")
     base = with_keys_present(t, c, "account_id")
     pairs = interval_pairs(base, c, "account_id", "start_date", "end_date", "created_at")
@@ -199,9 +199,9 @@ def term_opportunity_interval_join(spark: SparkSession, root: str) -> DataFrame:
     return pairs.unionByName(unmatched)
 
 
-def masked_term_opportunity_pairs(spark: SparkSession, root: str) -> DataFrame:
+def masked_term_opportunity_pairs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Every term with every count row of its account, measures nulled outside the term."""
-    t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
+    t = load_terms(spark, root, as_of).select("deal_id", "seq", "account_id", "start_date", "end_date")
     c = counts(spark, root)
     measures = measure_fields(spark, root)
     pairs = keyed_pairs(t.where(F.col("account_id").isNotNull()), c, "account_id")
@@ -211,9 +211,9 @@ def masked_term_opportunity_pairs(spark: SparkSession, root: str) -> DataFrame:
                         *[F.when(F.col("in_range"), F.col(m)).alias(m) for m in measures])
 
 
-def boundary_event_report(spark: SparkSession, root: str) -> DataFrame:
+def boundary_event_report(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Opportunity times that count for two or more terms of an account."""
-    t = load_terms(spark, root).select("deal_id", "seq", "account_id", "start_date", "end_date")
+    t = load_terms(spark, root, as_of).select("deal_id", "seq", "account_id", "start_date", "end_date")
     c = counts(spark, root).select("account_id", "created_at", "oppty_count")
     pairs = interval_pairs(t, c, "account_id", "start_date", "end_date", "created_at")
     return (pairs.groupBy("account_id", "created_at")
@@ -221,10 +221,10 @@ def boundary_event_report(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("terms_matched") >= 2))
 
 
-def renewal_rate_by_lead_source(spark: SparkSession, root: str) -> DataFrame:
+def renewal_rate_by_lead_source(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Renewal rate of decided terms touched by each lead source."""
     vocab = lead_source_vocabulary(spark, root)
-    f = term_funnel_features(spark, root).where(F.col("status").isin(P.RENEWAL, P.CHURNED))
+    f = term_funnel_features(spark, root, as_of).where(F.col("status").isin(P.RENEWAL, P.CHURNED))
     renewed = F.col("status") == P.RENEWAL
     aggs = []
     for _, field in vocab:

@@ -78,7 +78,7 @@ def churn_risk_drivers(spark: SparkSession, root: str) -> DataFrame:
     scaled = parquet_store(FT.feature_table(flagged, [r["field_name"] for r in rows], feats),
                            stage_path(spark, root, "driver_features"))
     training = scaled.where(F.col("cohort") == "training")
-    weights = dict(M.coefficients(fitted_model(spark, root, scaled)[0], feats))
+    weights = dict(M.coefficients(fitted_model(spark, root, scaled)[0]))
     means = training.agg(*(F.avg(f).alias(f) for f in feats)).first().asDict()
     return R.churn_drivers(scaled.where(F.col("cohort") == "scoring"), weights, means, feats)
 

@@ -10,11 +10,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "memberflow.output.dir"
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; a cluster without one is an error."""
@@ -53,9 +58,35 @@ def stage_path(spark: SparkSession, root: str, name: str) -> str:
 
     Every call gets its own, so no job overwrites a table that another result still reads.
     """
-    return output_path(spark, "tables", tables_key(root), name, uuid.uuid4().hex)
+    path = output_path(spark, "tables", tables_key(root), name, uuid.uuid4().hex)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def model_path(spark: SparkSession, root: str, name: str) -> str:
-    """The folder of the latest model of a training job on the tables under ``root``."""
-    return output_path(spark, "models", tables_key(root), name)
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that jobs put into paths of ``stage_path`` inside the block, at its end.
+
+    For jobs that publish their results: nothing reads what led to them any more.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            remove_folder(spark, path)
+
+
+def published_path(spark: SparkSession, root: str, job: str, name: str) -> str:
+    """The folder of an output that each run of ``job`` on the tables under ``root`` replaces."""
+    return output_path(spark, "published", tables_key(root), job, name)
