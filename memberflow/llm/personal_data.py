@@ -3,14 +3,15 @@
 Addresses, cards and phone numbers of known form are found by pattern. They are also the
 seeds of a search for identifiers of unknown form: the word before a seed is a lexical
 pattern, and a pattern is trusted as far as the tokens that follow it are known. Patterns
-and tokens form a graph, on which Spark passes scores to and fro for a few rounds. Tokens
+and tokens form a graph, on which Spark passes scores to and fro until none changes. Tokens
 that only trusted patterns explain are reported with the pattern's kind. The graph has all
 tokens after a pattern, so ordinary words count against it.
 
 All steps are column functions and SQL aggregates, so they run inside the JVM.
 
 Defined results: a null text counts as empty and has no spans; repeated rows get equal
-spans; tokens that overlap a known form are never reported again.
+spans; tokens that overlap a known form are never reported again. Long texts are searched
+whole, in stretches of 64 words.
 """
 
 from __future__ import annotations
@@ -34,10 +35,13 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 STRETCH = r"(?:\S++\s*+){1,64}+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-ROUNDS = 3
 # Different known tokens that a lexical pattern needs, and the share that must be known.
 MIN_SEEDS = 5
 MIN_TRUST = 0.8
+# Trust is counted in steps of one in so many, so that the scores settle.
+TRUST_STEPS = 1000
+# Matches whose positions are added up at a time.
+RUN = 256
 # One text in so many is read first, to rule out words that unknown tokens follow too often.
 SAMPLED = 16
 
@@ -65,20 +69,30 @@ def _valid(kind: str, found: Column) -> Column:
 
 
 def located(df: DataFrame, name: str, pattern: str, hint: str) -> DataFrame:
-    """Add ``name``: start, end, found, and the text before each match of ``pattern``."""
-    matches, between = f"_matches_{name}", f"_between_{name}"
+    """Add ``name``: start, end, found, and the text before each match of ``pattern``.
+
+    Positions are sums of lengths, first within runs of matches, then over the runs, so that
+    a text of very many matches doesn't copy a growing list for each.
+    """
+    matches, between, runs, sizes = (f"_{part}_{name}" for part in ("matches", "between", "runs", "sizes"))
     none = F.array().cast("array<string>")
     searched = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     df = df.withColumn(matches, F.when(F.contains("text", F.lit(hint)), searched).otherwise(none) if hint else searched)
     df = df.withColumn(between, F.when(F.size(matches) > 0, F.split("text", pattern, -1)).otherwise(none))
-    return df.withColumn(name, F.expr(f"""
-        CASE WHEN size({matches}) = 0
-        THEN CAST(array() AS array<struct<start: int, `end`: int, found: string, before: string>>)
-        ELSE aggregate(zip_with({matches}, slice({between}, 1, size({matches})), (m, b) -> struct(m AS m, b AS b)),
-            struct(0 AS at, CAST(array() AS array<struct<start: int, `end`: int, found: string, before: string>>) AS out),
+    # ``v`` holds what the inner functions use, else it would be computed anew for each run.
+    df = df.withColumn(runs, F.expr(f"""CASE WHEN size({matches}) = 0 THEN CAST(array() AS array<array<struct<m: string, b: string>>>)
+        ELSE transform(array(struct({matches} AS m, slice({between}, 1, size({matches})) AS b)), v ->
+            transform(sequence(0, (size(v.m) - 1) div {RUN}), n -> zip_with(
+                slice(v.m, int(n * {RUN} + 1), {RUN}), slice(v.b, int(n * {RUN} + 1), {RUN}), (m, b) -> struct(m AS m, b AS b))))[0] END"""))
+    # Where each run starts: the sum of the sizes of those before it.
+    df = df.withColumn(sizes, F.expr(f"""aggregate({runs}, array(0), (acc, run) -> concat(acc, array(
+        element_at(acc, -1) + aggregate(run, 0, (n, x) -> n + length(x.b) + length(x.m)))))"""))
+    return df.withColumn(name, F.expr(f"""transform(array(struct({runs} AS runs, {sizes} AS sizes)), v ->
+        flatten(transform(v.runs, (run, n) -> aggregate(run,
+            struct(v.sizes[n] AS at, CAST(array() AS array<struct<start: int, `end`: int, found: string, before: string>>) AS out),
             (acc, x) -> struct(acc.at + length(x.b) + length(x.m) AS at, concat(acc.out, array(struct(
                 acc.at + length(x.b) AS start, acc.at + length(x.b) + length(x.m) AS `end`, x.m AS found, x.b AS before))) AS out),
-            acc -> acc.out) END""")).drop(matches, between)
+            acc -> acc.out))))[0]""")).drop(matches, between, runs, sizes)
 
 
 def known_forms(docs: DataFrame) -> DataFrame:
@@ -93,8 +107,10 @@ def known_forms(docs: DataFrame) -> DataFrame:
 
 def _kind_of(place: Column) -> Column:
     """The known form that overlaps a place with a start and an end, or null."""
-    return F.coalesce(*(F.when(F.exists(kind, lambda x: (x["start"] < place["end"]) & (x["end"] > place["start"])), F.lit(kind))
-                        for kind in PATTERNS))
+    # A one-element list holds the place, else it would be computed anew for each span.
+    return F.get(F.transform(F.array(place), lambda p: F.coalesce(*(
+        F.when(F.exists(kind, lambda x: (x["start"] < p["end"]) & (x["end"] > p["start"])), F.lit(kind))
+        for kind in PATTERNS))), 0)
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
@@ -136,48 +152,53 @@ def pattern_graph(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     others, like "the", are ruled out early: already in a sample of the texts, more
     unknown tokens follow them than a trusted pattern may have in all.
     """
-    pairs, sample = _pairs(texts), _pairs(texts.filter(F.pmod("digest", F.lit(SAMPLED)) == 0))
+    pairs = _pairs(texts)
+    # Counted before any join: a frequent word is one row here, not one for each time it occurs.
+    seen = stored(_pairs(texts.filter(F.pmod("digest", F.lit(SAMPLED)) == 0)).groupBy("pattern")
+                  .agg(F.countDistinct("token").alias("seen")), "sampled-words")
 
     def promising(known: DataFrame) -> DataFrame:
-        counts = stored(known.groupBy("pattern").agg(F.countDistinct("token").alias("known"))
-                        .filter(F.col("known") >= MIN_SEEDS), "pattern-counts")
-        seen = sample.join(counts.select("pattern"), "pattern").groupBy("pattern").agg(F.countDistinct("token").alias("seen"))
+        counts = known.groupBy("pattern").agg(F.countDistinct("token").alias("known")).filter(F.col("known") >= MIN_SEEDS)
         return counts.join(seen, "pattern", "left").filter(
             F.col("known") >= MIN_TRUST * F.coalesce("seen", F.lit(0))).select("pattern")
 
     patterns = stored(promising(seeds), "patterns")
     edges = stored(pairs.join(patterns, "pattern").distinct(), "pattern-edges")
-    for _ in range(ROUNDS - 1):
+    while True:
         explained = stored(edges.join(trusted_patterns(edges, seeds), "pattern").select("token").distinct()
                            .join(seeds.select("token"), "token", "left_anti"), "explained-tokens")
         if explained.isEmpty():
-            break
+            return edges
         known = pairs.join(explained, "token").select("pattern", "token").distinct().union(seeds.select("pattern", "token"))
         more = stored(promising(known).join(patterns, "pattern", "left_anti"), "patterns")
         if more.isEmpty():
-            break
+            return edges
         patterns, edges = patterns.union(more), edges.union(stored(pairs.join(more, "pattern").distinct(), "pattern-edges"))
-    return edges
 
 
 def trusted_patterns(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(pattern, kind) of the lexical patterns whose tokens are known or explained.
 
     ``edges`` has a row (pattern, token) for each different token after a pattern, and
-    ``seeds`` the kind of each token of known form.
+    ``seeds`` the kind of each token of known form. A known token counts fully, one that a
+    trusted pattern explains as much as the pattern is trusted. Trust can only grow from
+    round to round, and ends when it does nowhere.
     """
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("tokens"))
     known = scores = seeds.select("token", "kind", F.lit(1.0).alias("score")).distinct()
-    trusted = None
-    for _ in range(ROUNDS):
+    before = None
+    while True:
         trusted = stored(edges.join(scores, "token").groupBy("pattern", "kind")
                          .agg(F.sum("score").alias("known"), F.count("*").alias("seeds")).join(sizes, "pattern")
-                         .withColumn("trust", F.col("known") / F.col("tokens"))
+                         .withColumn("trust", F.floor(F.col("known") / F.col("tokens") * TRUST_STEPS + 1e-6) / TRUST_STEPS)
                          .filter((F.col("seeds") >= MIN_SEEDS) & (F.col("trust") >= MIN_TRUST))
                          .select("pattern", "kind", "trust"), "trusted-patterns")
+        state = trusted.agg(F.count("*"), F.round(F.sum("trust") * TRUST_STEPS).cast("long")).first()
+        if state == before:
+            return trusted.groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+        before = state
         explained = edges.join(trusted, "pattern").groupBy("token", "kind").agg(F.max("trust").alias("score"))
         scores = known.union(explained).groupBy("token", "kind").agg(F.max("score").alias("score"))
-    return trusted.groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -191,7 +212,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     forms = known_forms(texts)
     known = F.greatest(*(F.size(kind) for kind in PATTERNS)) > 0
     found = stored(forms.withColumn("text", F.when(known, F.col("text"))), "personal-data")
-    near = _stretches(found.filter("text is not null")).filter(_kind_of(F.col("s")).isNotNull())
+    near = _stretches(found.filter("text is not null"))
+    # Each word is compared with the spans in its own stretch only.
+    near = near.withColumns({kind: F.filter(kind, lambda x: (x["start"] < F.col("s.end")) & (x["end"] > F.col("s.start")))
+                             for kind in PATTERNS}).filter(F.greatest(*(F.size(kind) for kind in PATTERNS)) > 0)
     seeds = stored(_place(_words(near)).select("pattern", "token", _kind_of(F.col("place")).alias("kind"))
                    .filter("kind is not null AND pattern <> ''").distinct(), "personal-data-seeds")
     trusted = stored(trusted_patterns(pattern_graph(texts, seeds), seeds), "trusted-patterns")

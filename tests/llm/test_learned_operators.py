@@ -2,12 +2,13 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from memberflow.llm import decontamination, secret_scan, toxicity
+from memberflow.llm import decontamination, personal_data, secret_scan, toxicity
 
 
 def prose(rng, n):
@@ -85,3 +86,41 @@ def test_assigned_values_are_candidates_whatever_their_form(spark):
     got = sorted((r.doc_id, r.token, texts[r.doc_id][r.start:r.end]) for r in secret_scan.candidates(docs).collect())
     tokens = [(0, "hunter2"), (1, "correct horse battery staple"), (2, 'a\\"b'), (3, "x!"), (5, "0123456789abcdef0123")]
     assert got == [(i, t, t) for i, t in tokens]
+
+
+def test_very_many_addresses_in_one_text(spark):
+    """Positions of 20,000 made-up addresses, in time that doesn't grow with their square."""
+    text = "".join(f"ä user{i}@mail.example, " for i in range(20_000))
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("email").first()
+    assert [(s.start, s.end) for s in row.email] == [m.span() for m in re.finditer(r"user\d+@mail\.example", text)]
+
+
+def plain_trust(edges, seeds):
+    """Trusted patterns by the same rule, with dictionaries."""
+    tokens = {p: {t for q, t in edges if q == p} for p, _ in edges}
+    known = {(t, k): 1.0 for t, k in seeds}
+    scores, before = dict(known), None
+    while True:
+        trust = {}
+        for p, after in tokens.items():
+            for k in {k for _, k in known}:
+                hits = [scores[t, k] for t in after if (t, k) in scores]
+                share = int(sum(hits) / len(after) * 1000 + 1e-6) / 1000
+                if len(hits) >= 5 and share >= 0.8:
+                    trust[p, k] = share
+        if trust == before:
+            return trust
+        before, scores = trust, dict(known)
+        for (p, k), share in trust.items():
+            for t in tokens[p]:
+                scores[t, k] = max(scores.get((t, k), 0.0), share)
+
+
+def test_trust_settles_as_in_a_plain_version(spark):
+    """A chain of patterns, each of which shares most of its tokens with the one before."""
+    edges = [(f"p{n}:", f"t{i}") for n in range(7) for i in range(n * 2, n * 2 + 12)]
+    seeds = [(f"t{i}", "email") for i in range(11)]
+    expected = {p: k for p, k in plain_trust(edges, seeds)}
+    got = personal_data.trusted_patterns(spark.createDataFrame(edges, "pattern string, token string"),
+                                         spark.createDataFrame([("x", *s) for s in seeds], "pattern string, token string, kind string"))
+    assert {r.pattern: r.kind for r in got.collect()} == expected and len(expected) > 2
