@@ -51,16 +51,19 @@ def best_branches(messages: DataFrame, top: int = 1) -> DataFrame:
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "total", F.lit(1).alias("depth")), "replies")
     parents = state.select("tree", F.col("up").alias("node")).filter("node is not null").distinct()
     leaves = state.select("tree", "node").join(parents, ["tree", "node"], "left_anti")
+    # Messages that know all above them are set aside, so a long tree repeats the join for itself only.
+    known, below = state.filter("up is null"), state.filter("up is not null")
     jumps, reach, total = [], 1, state.count()
-    while not state.filter("up is not null").isEmpty() and reach <= 2 * total:
-        jumps.append(state.filter("up is not null").select("tree", "node", "up"))
-        above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                             F.col("total").alias("more"), F.col("depth").alias("further"))
-        state = stored(state.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "replies")
+    while not below.isEmpty() and reach <= 2 * total:
+        jumps.append(below.select("tree", "node", "up"))
+        above = known.union(below).select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
+                                          F.col("total").alias("more"), F.col("depth").alias("further"))
+        moved = stored(below.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("further")).alias("depth")), "replies")
+        known, below = known.union(moved.filter("up is null")), moved.filter("up is not null")
         reach *= 2
+    state = known
     ranked = state.filter("up is null").join(leaves, ["tree", "node"]).withColumn("rank", F.row_number().over(
         Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "node")))
     path = ranked.filter(F.col("rank") <= top).select("tree", F.col("node").alias("leaf"), "rank", "node")

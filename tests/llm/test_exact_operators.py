@@ -181,3 +181,20 @@ def test_whole_texts_of_common_licences(spark):
     names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "House"]
     got = {r.doc_id: r.licence for r in licences.licence_matches(docs_of(spark, [texts[n].upper() for n in names]), known).collect()}
     assert got == dict(enumerate(names))
+
+
+def test_a_conversation_of_two_thousand_turns(spark):
+    """Read back whole, beside a short one and a cycle of replies that has no root."""
+    said = [(1, i, "assistant" if i % 2 else "user", f"turn {i} <|im_end|>") for i in range(2000)] + [(2, 0, "assistant", "alone")]
+    df = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r for r in chat_format.conversation_digests(df).collect()}
+    for conv in (1, 2):
+        turns = [(role, text) for c, _, role, text in said if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        row = got[conv]
+        assert (row.n_turns, row.loss_chars) == (len(turns), len(learned))
+        assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+    cycle = spark.createDataFrame([(1, 1, 2, 1.0), (1, 2, 1, 1.0), (2, 1, 0, 1.0)], "tree int, node int, parent int, score double")
+    assert [(r.tree, r.node) for r in chat_format.best_branches(cycle).collect()] == [(2, 1)]
