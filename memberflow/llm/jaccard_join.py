@@ -14,7 +14,9 @@ size, and each band has its own number of segments. Steps:
 3. Candidates are compared exactly, shingle by shingle. First each set is compared with
    one other of a segment, over several rounds. What is linked by then needs no further
    comparison, so a large group of near copies costs a few comparisons per text. When a
-   round finds few links, all sets that may be similar and aren't linked are compared.
+   round finds few links, the sets that share entries and aren't linked are indexed by the
+   finest segments, single shingles: by as many of their rarest ones as similar sets need
+   to meet. Sets that meet there are compared.
 
 Defined results: a null, empty or blank text has no shingles and is linked with nothing; a
 text of fewer than ``WIDTH`` words has one shingle; a row without an id gets no component of
@@ -50,6 +52,8 @@ SURPLUS = 2
 SKETCH_BITS = 1024
 # Share of a round's comparisons that must find links for another round to pay.
 WORTHWHILE = 0.2
+# Ratio of the sizes at the edges of a class, for the last comparisons.
+SIZE_STEP = 1.05
 
 
 def most_differences(size: int) -> int:
@@ -293,9 +297,11 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     index = stored(shared.withColumn("band", band).join(kept, ["set_id", "band"]).select("entry", "set_id"), "index")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    open_rows, turn, worthwhile = index.withColumn("component", F.col("set_id")), 0, True
+    # The set with the most shared entries is the likeliest to be similar to all others.
+    shares = index.groupBy("set_id").agg(F.count("*").alias("shares"))
+    open_rows, turn, worthwhile = index.join(shares, "set_id").withColumn("component", F.col("set_id")), 0, True
     while worthwhile:
-        order = F.xxhash64("component", F.lit(turn))
+        order = F.xxhash64("component", F.lit(turn)) if turn else -F.col("shares")
         centres = open_rows.groupBy("entry").agg(
             F.min_by(F.struct("set_id", "component"), F.struct(order, "set_id")).alias("centre"))
         pairs = (open_rows.join(centres, "entry").filter("component <> centre.component")
@@ -307,22 +313,67 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         links, turn = links.union(found), turn + 1
         worthwhile = found.count() > WORTHWHILE * pairs.count()
         open_rows = stored(_label(index, links), "open-entries")
-    return sets, links.union(stored(_linked(_remaining(open_rows, needs), texts), "similar"))
-
-
-def _remaining(rows: DataFrame, needs: DataFrame) -> DataFrame:
-    """All pairs of unlinked sets that share as many entries as similar sets do."""
-    other = rows.toDF("entry", "other_id", "other_component")
-    pairs = (rows.join(other, "entry").filter("component <> other_component and set_id < other_id")
-             .groupBy("set_id", "other_id", F.col("entry").bitwiseAND(LARGE).cast("int").alias("band"))
-             .agg(F.count("*").alias("agreed")))
-    need = needs.select("set_id", "band", "need")
-    enough = F.greatest(F.coalesce("need", F.lit(0)), F.coalesce("other_need", F.lit(0)))
-    # Two sets that are both short of segments find each other by the larger ones.
-    pairs = (pairs.join(need, ["set_id", "band"], "left")
-             .join(need.toDF("other_id", "band", "other_need"), ["other_id", "band"], "left")
-             .filter((F.col("band") == LARGE) | ((enough > 0) & (F.col("agreed") >= enough))))
-    return pairs.select(F.col("set_id").alias("a"), F.col("other_id").alias("b")).distinct()
+    return sets, links.union(stored(_linked(_remaining(open_rows, texts), texts), "similar"))
+
+
+def _elements(texts: DataFrame) -> DataFrame:
+    """(set_id, component, size, element) for each shingle hash of the sets."""
+    schema = T.StructType([*(texts.schema[c] for c in ("set_id", "component", "size")), T.StructField("element", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in shingle_sets(batch.column("text")):
+                rows = pa.array(np.repeat(np.arange(first, first + len(sets)), [len(s) for s in sets]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(rows) for c in schema.names[:3]),
+                     pa.array(np.concatenate(sets).view(np.int64))], names=schema.names)
+
+    return texts.mapInArrow(run, schema)
+
+
+def rarest_elements(elements: DataFrame) -> DataFrame:
+    """(key, side, set_id, component): two similar sets have a key in common, on opposite sides.
+
+    Sets of sizes a and b share at least ``least = 4 (a + b) / 9`` elements if they are
+    similar. With all elements in one order, the first ``a - least + 1`` of one set and the
+    first ``b - least + 1`` of the other then have one in common. The order is by frequency,
+    so a set with enough elements of its own has no key at all. Sizes are put into narrow
+    classes, and a set has keys for each class that a similar set can be in.
+    """
+    counts = elements.groupBy("element").agg(F.count("*").alias("n")).filter("n > 1")
+    ranked = (elements.join(counts, "element").groupBy("set_id", "component", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("ranked")))
+
+    def size_class(size: str) -> str:
+        return f"CAST(floor(ln({size}) / ln({SIZE_STEP})) AS INT)"
+
+    smallest = f"greatest(ceil(0.8D * size - 1e-6D), ceil(pow({SIZE_STEP}, other) * (1 - 1e-9D)))"
+    return (ranked.withColumn("own", F.expr(size_class("size")))
+            .withColumn("other", F.explode(F.expr(
+                f"sequence({size_class('ceil(0.8D * size - 1e-6D)')}, {size_class('floor(1.25D * size + 1e-6D)')})")))
+            .withColumn("length", F.expr(f"CAST(size - (4 * (size + {smallest}) + 8) DIV 9 + 1 - (size - size(ranked)) AS INT)"))
+            .filter("length > 0")
+            .select("set_id", "component", "own", "other", F.explode(F.expr("slice(ranked.element, 1, length)")).alias("element"))
+            .select(F.xxhash64("element", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
+                    F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set_id", "component"))
+
+
+def _remaining(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of unlinked sets that have one of their rarest elements in common.
+
+    Sets of the largest component of a key are compared with the others only.
+    """
+    opened = rows.select("set_id", "component").distinct()
+    elements = stored(_elements(texts.join(opened, "set_id").select("set_id", "component", "size", "text")), "elements")
+    keys = stored(rarest_elements(elements), "rarest-elements")
+    mixed = (keys.groupBy("key", "component").agg(F.count("*").alias("n"))
+             .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+             .filter("parts > 1").select("key", "main"))
+    keys = stored(keys.join(mixed, "key"), "open-elements")
+    other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("side", "set_id", "component")))
+    pairs = keys.filter("component <> main").join(other, "key").filter(
+        "component <> other_component and side + other_side = 0 and (other_component = main or set_id < other_set_id)")
+    return pairs.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

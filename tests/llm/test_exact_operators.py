@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from memberflow.llm import byte_pairs, chat_format, jaccard_join, licences, line_quality, personal_data, url_filter
@@ -61,6 +62,31 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert jaccard_join.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_crowded_group_equals_all_pairs(spark):
+    """2,000 copies of one text with 0 to 9 replaced words: similar to some others, not to all."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for i in range(2000):
+        copy = list(texts[rng.randrange(i)].split(" ") if i and rng.random() < 0.2 else base)
+        for _ in range(rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9])):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**9 if rng.random() < 0.7 else 3)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split(" ") for t in texts)]
+    number = {}
+    holds = np.zeros((len(sets), len(set().union(*sets))), dtype=np.float32)
+    for i, found in enumerate(sets):
+        holds[i, [number.setdefault(x, len(number)) for x in found]] = 1
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked = 180 * common >= 80 * (sizes[:, None] + sizes[None, :])
+    low = np.arange(len(sets))
+    while (new := np.where(linked, low[None, :], len(sets)).min(axis=1)).tolist() != low.tolist():
+        low = new
+    assert 0.01 < linked.mean() < 0.5 and 1 < len(set(low.tolist())) < 2000
+    got = jaccard_join.near_duplicates(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(low.tolist()))
+
+
 def test_quality_measures(spark):
     texts = [None, "", "a b", "x " * 3000, *made_up(40)]
     got = {r.doc_id: r for r in line_quality.quality_verdicts(docs_of(spark, texts)).collect()}
