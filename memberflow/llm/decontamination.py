@@ -178,6 +178,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    flagged = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(flagged, "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Each row is judged by its own text, so null and repeated ids do no harm.
+    """
+    found = contaminated(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    flagged = found.select(F.col("doc_id").alias("_digest")).distinct()
+    return docs.join(flagged, F.xxhash64(docs.text) == flagged._digest, "left_anti")

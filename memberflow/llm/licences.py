@@ -19,20 +19,32 @@ from pyspark.sql import functions as F
 SPELLINGS = (
     ("acknowledgment", "acknowledgement"), ("analogue", "analog"), ("authorisation", "authorization"),
     ("cancelled", "canceled"), ("catalogue", "catalog"), ("copyright owner", "copyright holder"),
-    ("favour", "favor"), ("fulfil", "fulfill"), ("initialise", "initialize"), ("judgement", "judgment"),
+    ("favour", "favor"), ("fulfill", "fulfil"), ("initialise", "initialize"), ("judgement", "judgment"),
     ("labelling", "labeling"), ("licence", "license"), ("merchantibility", "merchantability"),
     ("non commercial", "noncommercial"), ("organisation", "organization"), ("per cent", "percent"),
     ("programme", "program"), ("recognise", "recognize"), ("sub license", "sublicense"),
     ("whilst", "while"), ("wilful", "willful"),
 )
 
+# Words that follow "copyright" within licence texts; any other word there is an owner's name.
+AFTER_COPYRIGHT = (
+    "also", "and", "are", "disclaimer", "doctrines", "holder", "holders", "if", "interest", "law", "licence",
+    "license", "line", "notice", "notices", "of", "on", "or", "owner", "owners", "ownership", "permission",
+    "resulting", "statement", "the", "treaty",
+)
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b[^\n]*(?:\d{4}|\(c\)|©|<year>)[^\n]*"
+    rf"|copyright[ \t]+(?!(?:{'|'.join(AFTER_COPYRIGHT)})\b)\p{{L}}[^\n]*"
+    r"|(?:\(c\)|©)[^\n]*|all rights reserved[^\n]*)$"
+)
+
 
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text."""
     out = F.lower(text)
     noted = F.contains(out, F.lit("copyright")) | F.contains(out, F.lit("(c)")) | F.contains(
         out, F.lit("©")) | F.contains(out, F.lit("all rights reserved"))
-    out = F.when(noted, F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b[^\n]*(?:\d{4}|\(c\)|©|<year>)[^\n]*|(?:\(c\)|©)[^\n]*|all rights reserved[^\n]*)$", " ")).otherwise(out)
+    out = F.when(noted, F.regexp_replace(out, COPYRIGHT_LINE, " ")).otherwise(out)
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for variant, form in SPELLINGS:
         out = F.replace(out, F.lit(variant), F.lit(form))

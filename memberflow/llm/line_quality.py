@@ -62,7 +62,7 @@ def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     Lines count as equal if they differ in case, or in blanks and punctuation around them.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), _bare), lambda x: x != "")
-    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
+    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(r"[^ \t\n\x0B\f\r]+")).alias("words")))
     return (docs.select(F.coalesce(host, F.lit("")).alias("host"), "doc_id", F.xxhash64("text").alias("digest"),
                         F.posexplode(hashed).alias("at", "found"))
             .select("host", "doc_id", "digest", "at", "found.line", "found.words").distinct()

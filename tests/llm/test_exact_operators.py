@@ -109,6 +109,12 @@ def test_depleted_documents_are_rejected(spark):
     assert got == {i: i % 2 == 1 for i in range(10)}  # 60 words go; 50 or 90 stay
 
 
+def test_words_of_repeated_lines(spark):
+    docs = docs_of(spark, [f"Home   About \t  News\nown{i}" for i in range(5)]).drop("source").selectExpr("*", "'h' AS source")
+    got = line_quality.quality_verdicts(docs, limit=4).collect()
+    assert {(r.n_words, r.boilerplate_words) for r in got} == {(4, 3)}
+
+
 def test_repeated_lines_are_removed(spark):
     texts = [f"Menu | Home\nown line {i}\n\n* MENU | home *\nlast {i}" for i in range(10)]
     docs = docs_of(spark, [*texts, None]).drop("source").selectExpr("*", "if(doc_id = 9, 'other', 'h') AS source")
@@ -200,6 +206,15 @@ def test_licences_in_other_layouts(spark):
     assert got == {0: "MIT", 1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_licences_with_an_owner_and_other_spellings(spark):
+    own = spark.createDataFrame([("House", "You shall fulfil these terms.\nCopyright notices stay.")], "name string, text string")
+    known = licences.known_licences(spark, own)
+    mit = next(r.text for r in known.collect() if r.name == "MIT")
+    texts = [f"Copyright Jane Doe\n{mit}", "You shall fulfill these terms.\nCopyright notices stay.", "You shall fulfil these terms."]
+    got = {r.doc_id: r.licence for r in licences.licence_matches(docs_of(spark, texts), known).collect()}
+    assert got == {0: "MIT", 1: "House", 2: None}
+
+
 def test_whole_texts_of_common_licences(spark):
     own = spark.createDataFrame([("House", "You may read this.")], "name string, text string")
     known = licences.known_licences(spark, own)

@@ -28,6 +28,9 @@ def test_benchmark_passages_with_replaced_words(spark):
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
     assert found == {(10 * i + k, i) for i in range(20) for k in (0, 1)}
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(rows) - 40
+    for shared in ("CAST(NULL AS LONG)", "7L"):  # ids say nothing about the texts
+        left = decontamination.drop_contaminated(docs.selectExpr(f"{shared} AS doc_id", "text"), benchmark)
+        assert left.count() == len(rows) - 40
 
 
 def test_masks_find_every_placement_of_replaced_words():
