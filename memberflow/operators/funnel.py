@@ -89,6 +89,27 @@ def category_counts(closed: DataFrame, lead_sources: Sequence[tuple[str, str]],
     return df.groupBy(*keys).agg(*aggs)
 
 
+def cycle_times(opps: DataFrame) -> DataFrame:
+    """Calendar days from creation to each milestone of closed opportunities, by lead source.
+
+    A milestone dated before the creation is out of order and left out of the quantiles.
+    The quantiles are exact: Spark keeps one count per distinct number of days, so a
+    frequent lead source needs no more memory than a rare one.
+    """
+    needed = ("created_at", *(time for _, time in P.FUNNEL_MILESTONES))
+    df = contactable(opps).where(F.col("stage").isin(list(P.CLOSED_STAGES)))
+    df = with_opportunity_times(df, [c for c in P.OPPORTUNITY_DATE_COLUMNS if c[1] in needed])
+    source = F.coalesce(F.col("lead_source"), F.lit(P.DEFAULT_LEAD_SOURCE)).alias("lead_source")
+    steps = F.array(*[F.struct(F.lit(name).alias("milestone"), F.datediff(time, "created_at").alias("days"))
+                      for name, time in P.FUNNEL_MILESTONES])
+    reached = F.when(F.col("days") >= 0, F.col("days"))
+    return (df.where(F.col("created_at").isNotNull()).select(source, F.inline(steps))
+            .groupBy("lead_source", "milestone")
+            .agg(F.count(reached).alias("reached"), F.count_if(F.col("days") < 0).alias("out_of_order"),
+                 F.percentile(reached, F.lit(0.5)).alias("median_days"),
+                 F.percentile(reached, F.lit(0.9)).alias("p90_days")))
+
+
 def one_hot(df: DataFrame, col: str, categories: Sequence[tuple[str, str]]) -> DataFrame:
     """One 0/1 column per category, 1 when the value equals the category exactly."""
     return df.withColumns({field: F.coalesce((F.col(col) == F.lit(name)).cast("int"), F.lit(0))

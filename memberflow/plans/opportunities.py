@@ -106,6 +106,11 @@ def lead_source_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return FN.value_breakdown(load_opportunities(spark, root), "lead_source")
 
 
+def funnel_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days that closed opportunities took to each funnel milestone, by lead source."""
+    return FN.cycle_times(load_opportunities(spark, root))
+
+
 def one_hot_lead_source(spark: SparkSession, root: str) -> DataFrame:
     """0/1 lead-source indicators of each closed opportunity."""
     vocab = lead_source_vocabulary(spark, root)

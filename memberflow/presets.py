@@ -74,6 +74,11 @@ OPPORTUNITY_DATE_COLUMNS = (
     ("meeting_done_raw", "meeting_done_at"),
     ("meeting_at_raw", "meeting_time_at"),
 )
+# Milestones whose distance from the creation is reported, and their parsed times.
+FUNNEL_MILESTONES = (
+    ("review_set", "review_set_at"), ("review_done", "review_done_at"),
+    ("meeting_set", "meeting_set_at"), ("disposition", "disposition_at"),
+)
 OPPORTUNITY_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm", "yyyy-MM-dd")
 
 # Funnel vocabulary.
