@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from memberflow.operators.intervals import STEP, interval_pairs, month_ranges
 
 
@@ -24,3 +26,16 @@ def test_pairs_by_hand(spark):
     assert sorted((r.term, r.event) for r in half_open) == [(2, "x"), (3, "x"), (3, "y")]
     copies = month_ranges(left.where("term < 5"), "start", "end").groupBy("term").count().collect()
     assert all(r["count"] <= STEP + 1 for r in copies) and {r.term: r["count"] for r in copies}[1] == 3
+
+
+def test_terms_of_many_months_are_not_broadcast(spark, scratch):
+    # The file looks small to Spark, but the terms become 4,000 * 50 rows in the join.
+    terms = spark.range(4000).select(
+        F.lit("a").alias("account"), F.col("id").alias("term"), F.lit(day("2020-01-01")).cast("timestamp_ntz").alias("start"),
+        F.lit(day("2024-01-31")).cast("timestamp_ntz").alias("end"))
+    terms.write.parquet(f"{scratch}/terms")
+    events = spark.createDataFrame([("a", "x", day("2021-05-01"))], "account string, event string, at timestamp_ntz")
+    pairs = interval_pairs(spark.read.parquet(f"{scratch}/terms"), events, "account", "start", "end", "at")
+    assert pairs.count() == 4000
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
