@@ -20,6 +20,7 @@ from memberflow import presets as P
 from memberflow.operators.activity import clean_metrics, union_exports
 from memberflow.operators.attribution import TERM_KEY
 from memberflow.operators.intervals import interval_pairs
+from memberflow.session import compiled_in_parts
 from memberflow.sources.exports import ACTIVITY_SCHEMA, apply_missing_tokens
 
 
@@ -48,10 +49,11 @@ def latest_state(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> D
 
 
 def _run(agg: DataFrame, checkpoint_dir: str, output_dir: str) -> None:
-    query = (agg.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(_changelog_sink(output_dir))
-             .trigger(availableNow=True).start())
+    with compiled_in_parts(agg.sparkSession):
+        query = (agg.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(_changelog_sink(output_dir))
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
