@@ -54,8 +54,10 @@ def test_long_texts_are_hashed_in_slices(monkeypatch):
     assert simhash.fingerprint(text) == whole == plain_print(text)
 
 
-def test_crowded_groups_keep_every_link(spark):
+@pytest.mark.parametrize("crowd", [16, simhash.CROWD])
+def test_crowded_groups_keep_every_link(spark, monkeypatch, crowd):
     """Hundreds of near values around one centre, chains that lead away from it, and lone values."""
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = np.random.default_rng(5)
 
     def flipped(value, n):
@@ -83,6 +85,15 @@ def test_crowded_groups_keep_every_link(spark):
     assert group == plain_groups(values)
 
 
+def test_large_groups_are_compared_where_they_meet(spark):
+    """A thousand near values need neither all their pairs nor the values around each of them."""
+    rng = np.random.default_rng(8)
+    near = {sum(1 << int(b) for b in rng.choice(62, 3, replace=False)) for _ in range(1000)}
+    found = simhash._compare(simhash._index(spark.createDataFrame([(x,) for x in near], "print long"))).distinct().collect()
+    assert all(r.b is not None for r in found)
+    assert len(near) - 1 <= len(found) < 60 * len(near)
+
+
 def test_codeword_keys_survive_four_flipped_bits():
     rng = np.random.default_rng(6)
     values = rng.integers(1 << 63, size=500, dtype=np.uint64)
